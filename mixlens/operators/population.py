@@ -58,8 +58,8 @@ def code_ledger(ledger: DataFrame, requests: DataFrame, rules=REPORT_RULES) -> D
     )
 
 
-def align_external(external: DataFrame) -> DataFrame:
-    """Partner rows with the ledger's columns; the five it lacks are NULL."""
+def align_external(external: DataFrame, keep=()) -> DataFrame:
+    """Partner rows with the ledger's columns; the five it lacks are NULL.  ``keep`` adds columns."""
     return external.select(
         "tx_id",
         "created_at",
@@ -71,6 +71,7 @@ def align_external(external: DataFrame) -> DataFrame:
         F.lit(None).cast("int").alias("remittance_type"),
         F.lit(None).cast("int").alias("card_tx_type"),
         F.lit(None).cast("boolean").alias("is_offline"),
+        *keep,
     )
 
 
@@ -88,16 +89,29 @@ def code_external(external: DataFrame, rules=REPORT_RULES) -> DataFrame:
     )
 
 
-def classify_features(ledger, external, requests, start=None, end=None, rules=REPORT_RULES) -> DataFrame:
-    """Every ledger and partner row in ``[start, end)`` with its refined code.
+def window_filter(window) -> "F.Column | None":
+    """``[start, end)`` on ``created_at``, or any of several such ranges; None means no filter."""
+    if window is None:
+        return None
+    ranges = [window] if len(window) == 2 and not isinstance(window[0], (tuple, list)) else list(window)
+    condition = None
+    for start, end in ranges:
+        part = in_window("created_at", start, end)
+        condition = part if condition is None else condition | part
+    return condition
+
+
+def classify_features(ledger, external, requests, start=None, end=None, rules=REPORT_RULES, windows=None) -> DataFrame:
+    """Every ledger and partner row in ``[start, end)`` (or in any of ``windows``) with its refined code.
 
     The window is applied to each feed before the union and the join, so it
     is pushed into both Parquet scans.
     """
-    if start is not None:
-        ledger = ledger.where(in_window("created_at", start, end))
+    condition = window_filter(windows if windows is not None else ((start, end) if start is not None else None))
+    if condition is not None:
+        ledger = ledger.where(condition)
         if external is not None:
-            external = external.where(in_window("created_at", start, end))
+            external = external.where(condition)
     coded = code_ledger(ledger, requests, rules)
     if external is not None:
         coded = coded.unionByName(code_external(external, rules))

@@ -5,24 +5,740 @@ Parquet tables (``ledger_entries``, ``external_entries``, ``ledger_archive``,
 ``app_users``, ``transfer_requests``, ``feature_catalog``).  Parameters such
 as the reporting month are keyword arguments whose defaults are the
 everyday example (January 2024); pass others to run another period.
+
+Jobs that store tables (report refreshes, loaders, validation, upserts)
+write below a fresh folder of the shared checkpoint root and return what
+they stored, read back.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import datetime as dt
+from decimal import Decimal
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
-from mixlens.plans.report import full_report
+from mixlens import schemas
+from mixlens.functions.decimals import count, money, ratio, round2
+from mixlens.functions.periods import as_date, in_window, month_key, month_window
+from mixlens.functions.taxonomy import LEDGER_CHECK_RULES
+from mixlens.operators import audits, cohorts, feature_sets, history, sketches
+from mixlens.operators.combinations import PERIOD, combination_totals
+from mixlens.operators.labels import substring_names
+from mixlens.operators.ordering import global_positions
+from mixlens.operators.population import classify_features, code_ledger, known_user_rows
+from mixlens.operators.scoring import competition_rank, shares
+from mixlens.operators.usage import usage_by_user, user_ages as account_ages
+from mixlens.plans import jobs
+from mixlens.plans.report import (
+    breakdown_lists,
+    combination_metrics,
+    full_report,
+    rate_lists,
+    report_usage,
+    summary_columns,
+    token_names,
+    usage_from_coded,
+)
+from mixlens.session import shared_path
+from mixlens.sources import loaders
+from mixlens.sources.sinks import replace_partitions
 from mixlens.sources.tables import Tables
 
 JANUARY = ("2024-01-01", "2024-02-01")
+LEDGER_SPAN = ("2023-09-01", "2024-02-20")
 
 REPORT_SUMMARY = [
     "month_key", "combination", "feature_count", "avg_age", "user_count", "tx_count", "abs_volume",
     "net_volume", "rank_users", "rank_tx", "rank_volume", "composite_rank", "user_share", "tx_share",
     "volume_share", "composite_share", "avg_ticket", "avg_balance", "tx_per_user", "volume_per_user",
 ]
+STORED_HEADLINE = [
+    "month_key", "combination", "user_count", "tx_count", "abs_volume", "net_volume",
+    "composite_rank", "composite_share", "combination_names",
+]
+
+
+def _tables(spark: SparkSession, data_dir: str) -> Tables:
+    return Tables.in_folder(spark, data_dir)
+
+
+def _totals(tables: Tables, start, end, labels: bool = False) -> DataFrame:
+    usage = report_usage(tables, start, end)
+    return combination_totals(combination_metrics(usage, tables.catalog if labels else None))
+
+
+def _january_rows(tables: Tables, start=JANUARY[0], end=JANUARY[1]) -> DataFrame:
+    coded = classify_features(tables.ledger, tables.external, tables.requests, start, end)
+    return known_user_rows(coded, tables.users)
+
+
+def _all_month_usage(tables: Tables) -> DataFrame:
+    return report_usage(tables, grain="month")
+
+
+def _user_months(tables: Tables, first=None, last=None) -> DataFrame:
+    umc = history.user_month_combinations(_all_month_usage(tables))
+    if first is not None:
+        umc = umc.where(F.col("month_key").between(first, last))
+    return umc
+
+
+# ---------------------------------------------------------------- the report
 
 
 def combination_report(spark: SparkSession, data_dir: str, start=JANUARY[0], end=JANUARY[1]) -> DataFrame:
     """Users grouped by their exact feature set in ``[start, end)``, measured, ranked and shared."""
-    return full_report(Tables.in_folder(spark, data_dir), start, end).select(*REPORT_SUMMARY)
+    return full_report(_tables(spark, data_dir), start, end).select(*REPORT_SUMMARY)
+
+
+def combination_breakdowns(spark: SparkSession, data_dir: str, start=JANUARY[0], end=JANUARY[1]) -> DataFrame:
+    """The per-code breakdown lists of every combination, in code order."""
+    totals = _totals(_tables(spark, data_dir), start, end)
+    lists = breakdown_lists()
+    return totals.select(month_key(PERIOD).alias("month_key"), "combination", *[c.alias(n) for n, c in lists.items()])
+
+
+def combination_rate_lists(spark: SparkSession, data_dir: str, start=JANUARY[0], end=JANUARY[1]) -> DataFrame:
+    """Each code's share of its combination's rows and absolute volume, as ordered lists."""
+    totals = _totals(_tables(spark, data_dir), start, end)
+    return totals.select(
+        month_key(PERIOD).alias("month_key"), "combination", *[c.alias(n) for n, c in rate_lists().items()]
+    )
+
+
+def label_combinations(spark: SparkSession, data_dir: str, start=JANUARY[0], end=JANUARY[1]) -> DataFrame:
+    """Combinations as catalog display names, whole codes matched, code order kept."""
+    totals = _totals(_tables(spark, data_dir), start, end, labels=True)
+    return totals.select(
+        month_key(PERIOD).alias("month_key"), "combination", token_names().alias("combination_names")
+    )
+
+
+def label_combinations_substring(spark: SparkSession, data_dir: str, start=JANUARY[0], end=JANUARY[1]) -> DataFrame:
+    """Combinations labelled by literal text replacement of every catalog code, in code order."""
+    tables = _tables(spark, data_dir)
+    totals = _totals(tables, start, end)
+    return totals.select(
+        month_key(PERIOD).alias("month_key"),
+        "combination",
+        substring_names(F.col("combination"), tables.catalog).alias("combination_names_substring"),
+    )
+
+
+def combination_feature_metrics(spark: SparkSession, data_dir: str, start=JANUARY[0], end=JANUARY[1]) -> DataFrame:
+    """Per combination and code: users, rows, volumes and per-user, per-ticket and balance means."""
+    metrics = combination_metrics(report_usage(_tables(spark, data_dir), start, end))
+    users = F.col("user_count")
+    return metrics.select(
+        month_key(PERIOD).alias("month_key"),
+        "combination",
+        "code",
+        users.cast("long").alias("user_count"),
+        F.col("tx_count").cast("long"),
+        F.col("net_volume").cast("decimal(38,4)"),
+        F.col("abs_volume").cast("decimal(38,4)"),
+        ratio(money("balance_sum"), count("balance_count"), "decimal(15,2)").alias("avg_balance"),
+        ratio(money("abs_volume"), count(users), "decimal(15,2)").alias("volume_per_user"),
+        ratio(count("tx_count"), count(users), "decimal(15,2)").alias("tx_per_user"),
+        ratio(money("abs_volume"), count("tx_count"), "decimal(15,2)").alias("avg_ticket"),
+    )
+
+
+def ordered_report(spark: SparkSession, data_dir: str, start=JANUARY[0], end=JANUARY[1]) -> DataFrame:
+    """The report in delivered order: most users first, ties by combination text."""
+    totals = _totals(_tables(spark, data_dir), start, end).select(
+        month_key(PERIOD).alias("month_key"), "combination", "user_count"
+    )
+    return global_positions(
+        totals, [F.col("user_count").desc(), F.col("combination").asc()], "row_order", keys=["month_key"]
+    )
+
+
+def top_combinations(spark: SparkSession, data_dir: str, k: int = 100, start=JANUARY[0], end=JANUARY[1]) -> DataFrame:
+    """The ``k`` best combinations by composite rank (ties: more users, then text)."""
+    report = full_report(_tables(spark, data_dir), start, end)
+    order = [F.col("composite_rank").asc(), F.col("user_count").desc(), F.col("combination").asc()]
+    best = report.orderBy(*order).limit(k).select("month_key", "combination", "composite_rank", "user_count")
+    return best.withColumn("position", F.row_number().over(Window.orderBy(*order)).cast("long"))
+
+
+def daily_combination_report(spark: SparkSession, data_dir: str, start=JANUARY[0], end=JANUARY[1]) -> DataFrame:
+    """The report at day grain: combinations of the codes each user used on each day."""
+    tables = _tables(spark, data_dir)
+    usage = report_usage(tables, start, end, grain="day")
+    totals = combination_totals(combination_metrics(usage))
+    ranked = competition_rank(totals, [PERIOD], "user_count", "rank_users")
+    ranked = shares(ranked, [PERIOD], {"user_count": "_share"})
+    summary = summary_columns(ranked)
+    return ranked.select(
+        F.col(PERIOD).alias("day"),
+        "combination",
+        summary["feature_count"].alias("feature_count"),
+        summary["avg_age"].alias("avg_age"),
+        "user_count",
+        "tx_count",
+        summary["abs_volume"].alias("abs_volume"),
+        summary["net_volume"].alias("net_volume"),
+        "rank_users",
+        F.col("_share").cast("decimal(10,9)").alias("user_share"),
+    )
+
+
+def archive_combination_report(spark: SparkSession, data_dir: str, month: str = "201608") -> DataFrame:
+    """The combination report of an archive month, on raw feature types."""
+    tables = _tables(spark, data_dir)
+    start, end = month_window(month)
+    coded = tables.archive.where(in_window("created_at", start, end)).select(
+        "user_key",
+        "created_at",
+        "amount",
+        F.lit(None).cast("decimal(19,4)").alias("resulting_balance"),
+        F.col("feature_type").cast("decimal(16,2)").alias("code"),
+    )
+    totals = combination_totals(combination_metrics(usage_from_coded(coded, tables.users)))
+    totals = totals.withColumn("_volume", round2("abs_volume"))
+    ranked = competition_rank(totals, [PERIOD], "user_count", "rank_users")
+    ranked = competition_rank(ranked, [PERIOD], "_volume", "rank_volume")
+    ranked = shares(ranked, [PERIOD], {"user_count": "_share"})
+    summary = summary_columns(ranked)
+    return ranked.select(
+        month_key(PERIOD).alias("month_key"),
+        "combination",
+        summary["feature_count"].alias("feature_count"),
+        summary["avg_age"].alias("avg_age"),
+        "user_count",
+        "tx_count",
+        summary["abs_volume"].alias("abs_volume"),
+        summary["net_volume"].alias("net_volume"),
+        "rank_users",
+        "rank_volume",
+        F.col("_share").cast("decimal(10,9)").alias("user_share"),
+    )
+
+
+# ------------------------------------------------------- stored report jobs
+
+
+def refresh_month_to_date(spark: SparkSession, data_dir: str, as_of: str = "2024-02-20") -> DataFrame:
+    """The scheduled run on ``as_of``; returns the stored rows of the refreshed month."""
+    target = shared_path(spark, "report")
+    key = jobs.refresh_month_to_date(_tables(spark, data_dir), target, as_of)
+    return jobs.read_report(spark, target, [key])
+
+
+def close_previous_month(spark: SparkSession, data_dir: str, as_of: str = "2024-02-01") -> DataFrame:
+    """The run on the first of a month: the whole previous month, rebuilt and replaced."""
+    return refresh_month_to_date(spark, data_dir, as_of).select(*STORED_HEADLINE)
+
+
+def backfill_months(spark: SparkSession, data_dir: str, first: str = "202309", last: str = "202401") -> DataFrame:
+    """Whole months ``first`` to ``last`` recomputed in one run; returns their stored rows."""
+    target = shared_path(spark, "report")
+    keys = jobs.backfill_months(_tables(spark, data_dir), target, first, last)
+    return jobs.read_report(spark, target, keys)
+
+
+def backfill_late_months(spark: SparkSession, data_dir: str, first: str = "202309", last: str = "202401") -> DataFrame:
+    """Months that received late rows, rebuilt and replaced; returns their stored rows."""
+    target = shared_path(spark, "report")
+    keys = jobs.backfill_late_months(_tables(spark, data_dir), target, first, last)
+    if not keys:
+        return spark.createDataFrame([], schemas.REPORT).select(*STORED_HEADLINE)
+    return jobs.read_report(spark, target, keys).select(*STORED_HEADLINE)
+
+
+def _stored_january(spark: SparkSession, tables: Tables) -> str:
+    target = shared_path(spark, "report")
+    replace_partitions(full_report(tables, *JANUARY), target, "month_key", ["202401"])
+    return target
+
+
+def reconcile_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store January 2024, then check every stored combination against the raw rows."""
+    tables = _tables(spark, data_dir)
+    target = _stored_january(spark, tables)
+    return jobs.reconcile_report(spark, tables, target, *JANUARY)
+
+
+def lookup_combination(spark: SparkSession, data_dir: str, month: str = "202401", combination: str = "1.00/2.12") -> DataFrame:
+    """Store January 2024, then read one combination's measures from its month partition."""
+    target = _stored_january(spark, _tables(spark, data_dir))
+    return jobs.lookup_combination(spark, target, month, combination)
+
+
+# ------------------------------------------------------------ population
+
+
+def coded_transactions(spark: SparkSession, data_dir: str, start=JANUARY[0], end=JANUARY[1]) -> DataFrame:
+    """Every ledger and partner row of the window with its refined code."""
+    tables = _tables(spark, data_dir)
+    coded = classify_features(tables.ledger, tables.external, tables.requests, start, end)
+    return coded.select("source", "tx_id", "created_at", "user_key", "feature_type", "amount", "code")
+
+
+def report_transactions(spark: SparkSession, data_dir: str, start=JANUARY[0], end=JANUARY[1]) -> DataFrame:
+    """The rows the report counts: coded, known users, known codes, repeats kept."""
+    rows = _january_rows(_tables(spark, data_dir), start, end)
+    return rows.select("source", "tx_id", "created_at", "user_key", "code", "amount", "resulting_balance")
+
+
+def user_ages(spark: SparkSession, data_dir: str, at: str = JANUARY[0]) -> DataFrame:
+    """Each account's age at ``at`` and whether it counts toward average age."""
+    return account_ages(_tables(spark, data_dir).users, at)
+
+
+def user_feature_usage(spark: SparkSession, data_dir: str, start=JANUARY[0], end=JANUARY[1]) -> DataFrame:
+    """Per user and code: rows, net and absolute volume, balance sum and count (exact)."""
+    tables = _tables(spark, data_dir)
+    coded = classify_features(tables.ledger, tables.external, tables.requests, start, end)
+    usage = usage_by_user(coded, keys=()).join(tables.users.select("user_key"), "user_key", "left_semi")
+    return usage.select(
+        "user_key",
+        "code",
+        F.col("tx_count").cast("long"),
+        F.col("net_volume").cast("decimal(38,4)"),
+        F.col("abs_volume").cast("decimal(38,4)"),
+        F.col("balance_sum").cast("decimal(38,4)"),
+        F.col("balance_count").cast("long"),
+    )
+
+
+def user_month_combinations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each active user's combination per calendar month over the whole span."""
+    return _user_months(_tables(spark, data_dir)).select(
+        "month_key", "user_key", "combination", "feature_count", "tx_count", "net_volume", "abs_volume"
+    )
+
+
+def user_feature_proportion(spark: SparkSession, data_dir: str, start=JANUARY[0], end=JANUARY[1]) -> DataFrame:
+    """Each (user, code) row count as a share of all report rows (a scalar subquery total)."""
+    usage = report_usage(_tables(spark, data_dir), start, end)
+    total = usage.agg(F.sum("tx_count")).scalar()
+    return usage.select(
+        "user_key",
+        "code",
+        F.col("tx_count").cast("long"),
+        (F.col("tx_count").cast("double") / total.cast("double")).alias("proportion"),
+    )
+
+
+# ------------------------------------------------------- per-feature ratios
+
+
+def _metrics_with_totals(tables: Tables, start, end) -> DataFrame:
+    metrics = combination_metrics(report_usage(tables, start, end))
+    combination = Window.partitionBy(PERIOD, "combination")
+    for measure in ("tx_count", "net_volume", "abs_volume", "balance_sum", "balance_count"):
+        metrics = metrics.withColumn(f"c_{measure}", F.sum(measure).over(combination))
+    return metrics
+
+
+def signed_volume_rates(spark: SparkSession, data_dir: str, start=JANUARY[0], end=JANUARY[1]) -> DataFrame:
+    """Each code's share of its combination's signed net volume; 0 when undefined."""
+    metrics = _metrics_with_totals(_tables(spark, data_dir), start, end)
+    rate = F.coalesce(ratio(money("net_volume"), money("c_net_volume")), F.lit(0))
+    return metrics.select(month_key(PERIOD).alias("month_key"), "combination", "code", rate.cast("double").alias("signed_rate"))
+
+
+def feature_deviations(spark: SparkSession, data_dir: str, start=JANUARY[0], end=JANUARY[1]) -> DataFrame:
+    """Relative deviation of each code's means from its combination's means (ticket size reversed)."""
+    m = _metrics_with_totals(_tables(spark, data_dir), start, end)
+    users = count("user_count")
+
+    def dev(value, base):
+        return ratio(value - base, base).cast("double")
+
+    balance_f = ratio(money("balance_sum"), count("balance_count"))
+    balance_c = ratio(money("c_balance_sum"), count("c_balance_count"))
+    volume_f, volume_c = ratio(money("abs_volume"), users), ratio(money("c_abs_volume"), users)
+    tx_f, tx_c = ratio(count("tx_count"), users), ratio(count("c_tx_count"), users)
+    ticket_f = ratio(money("abs_volume"), count("tx_count"))
+    ticket_c = ratio(money("c_abs_volume"), count("c_tx_count"))
+    return m.select(
+        month_key(PERIOD).alias("month_key"),
+        "combination",
+        "code",
+        dev(balance_f, balance_c).alias("balance_dev"),
+        dev(volume_f, volume_c).alias("volume_per_user_dev"),
+        dev(tx_f, tx_c).alias("tx_per_user_dev"),
+        ratio(ticket_c - ticket_f, ticket_f).cast("double").alias("ticket_dev"),
+    )
+
+
+def flag_rare_combinations(spark: SparkSession, data_dir: str, threshold: float = 0.01, start=JANUARY[0], end=JANUARY[1]) -> DataFrame:
+    """Combinations held by at most ``threshold`` of the month's active users (exact comparison)."""
+    totals = _totals(_tables(spark, data_dir), start, end).select(PERIOD, "combination", "user_count")
+    month_users = totals.groupBy(PERIOD).agg(F.sum("user_count").alias("_users"))
+    joined = totals.join(F.broadcast(month_users), PERIOD)
+    rare = count("user_count") <= count("_users") * F.lit(Decimal(str(threshold)))
+    return joined.select(
+        month_key(PERIOD).alias("month_key"), "combination", "user_count", rare.cast("int").alias("is_rare")
+    )
+
+
+def flag_low_quartile(spark: SparkSession, data_dir: str, start=JANUARY[0], end=JANUARY[1]) -> DataFrame:
+    """Combinations at or below the month's first quartile of combination user counts.
+
+    ``percentile`` keeps a count per distinct value, so its state is bounded
+    by the distinct user counts, not by the combinations.
+    """
+    totals = _totals(_tables(spark, data_dir), start, end).select(PERIOD, "combination", "user_count")
+    quartile = totals.groupBy(PERIOD).agg(F.percentile("user_count", 0.25).alias("q1"))
+    joined = totals.join(F.broadcast(quartile), PERIOD)
+    return joined.select(
+        month_key(PERIOD).alias("month_key"),
+        "combination",
+        "user_count",
+        F.col("q1").cast("double"),
+        (F.col("user_count") <= F.col("q1")).cast("int").alias("is_low"),
+    )
+
+
+# ---------------------------------------------------------------- cohorts
+
+
+def users_with_all(spark: SparkSession, data_dir: str, codes: str = "1.00/2.12") -> DataFrame:
+    """Users who used every listed code in January 2024."""
+    return cohorts.users_with_all(report_usage(_tables(spark, data_dir), *JANUARY), codes)
+
+
+def users_without_others(spark: SparkSession, data_dir: str, allowed: str = "1.00/2.12/15.00") -> DataFrame:
+    """Users whose every code in January 2024 is in the allowed list."""
+    return cohorts.users_without_others(report_usage(_tables(spark, data_dir), *JANUARY), allowed)
+
+
+def cohort_totals(spark: SparkSession, data_dir: str, codes: str = "1.00/2.12") -> DataFrame:
+    """Totals of all January 2024 report rows of the users who used every listed code."""
+    tables = _tables(spark, data_dir)
+    members = cohorts.users_with_all(report_usage(tables, *JANUARY), codes)
+    rows = _january_rows(tables).join(members, "user_key", "left_semi")
+    return cohorts.cohort_totals(rows)
+
+
+def daily_feature_users(spark: SparkSession, data_dir: str, start=JANUARY[0], end=JANUARY[1]) -> DataFrame:
+    """Distinct users and rows per day and code."""
+    rows = _january_rows(_tables(spark, data_dir), start, end)
+    per_user = rows.groupBy(F.to_date("created_at").alias("day"), "code", "user_key").agg(F.count(F.lit(1)).alias("n"))
+    return per_user.groupBy("day", "code").agg(
+        F.count(F.lit(1)).cast("long").alias("user_count"), F.sum("n").cast("long").alias("tx_count")
+    )
+
+
+def filter_features(spark: SparkSession, data_dir: str, codes: str = "1.00/2.12/15.00") -> DataFrame:
+    """Totals of the January 2024 rows a code list keeps and of those it drops."""
+    tables = _tables(spark, data_dir)
+    coded = classify_features(tables.ledger, tables.external, tables.requests, *JANUARY)
+    return cohorts.filter_features(coded, codes)
+
+
+def _archive_month(tables: Tables, month: str) -> DataFrame:
+    start, end = month_window(month)
+    return tables.archive.where(in_window("created_at", start, end))
+
+
+def users_by_feature_count(spark: SparkSession, data_dir: str, n: int = 3, month: str = "201608") -> DataFrame:
+    """Archive users with exactly ``n`` distinct raw features in the month."""
+    return cohorts.users_by_feature_count(_archive_month(_tables(spark, data_dir), month), n)
+
+
+def exact_set_cohort(spark: SparkSession, data_dir: str, codes: str = "0.00/3.00/8.00", month: str = "201608") -> DataFrame:
+    """Totals of archive users whose raw feature set in the month equals the list."""
+    totals = cohorts.exact_set_cohort(_archive_month(_tables(spark, data_dir), month), codes)
+    return totals.select(F.lit(month).alias("month_key"), "*")
+
+
+def lifetime_exclusive_cohort(spark: SparkSession, data_dir: str, month: str = "201608") -> DataFrame:
+    """Month totals of archive users of 8 that month, 3 ever and nothing else ever."""
+    return cohorts.lifetime_exclusive_cohort(_tables(spark, data_dir).archive, *month_window(month))
+
+
+def mixed_scope_cohort(spark: SparkSession, data_dir: str, month: str = "201608") -> DataFrame:
+    """Month totals of archive users of 3 and 8 that month, 0 ever, nothing outside {0, 3, 8} that month."""
+    return cohorts.mixed_scope_cohort(_tables(spark, data_dir).archive, *month_window(month))
+
+
+def exclusive_user_count(spark: SparkSession, data_dir: str, start=LEDGER_SPAN[0], end=LEDGER_SPAN[1]) -> DataFrame:
+    """Ledger users of only feature 18, and of exactly features 9 and 21."""
+    ledger = _tables(spark, data_dir).ledger.where(in_window("created_at", start, end))
+    return cohorts.exclusive_user_counts(ledger, {"only_18": (18,), "only_9_21": (9, 21)})
+
+
+def single_feature_day_cohort(spark: SparkSession, data_dir: str, day: str = "2024-01-22") -> DataFrame:
+    """Ledger users whose only code on ``day`` was a bank-transfer code."""
+    tables = _tables(spark, data_dir)
+    first = as_date(day)
+    ledger = tables.ledger.where(in_window("created_at", first, first + dt.timedelta(days=1)))
+    coded = code_ledger(ledger, tables.requests, LEDGER_CHECK_RULES)
+    return cohorts.single_feature_day_cohort(coded)
+
+
+def exact_multiset_cohort(spark: SparkSession, data_dir: str, codes: str = "1.00/2.12/15.00", start: str = "2024-02-01", end: str = "2024-02-20") -> DataFrame:
+    """Ledger users whose coded rows are exactly one of each listed code."""
+    tables = _tables(spark, data_dir)
+    coded = code_ledger(tables.ledger.where(in_window("created_at", start, end)), tables.requests, LEDGER_CHECK_RULES)
+    return cohorts.exact_multiset_cohort(coded, codes)
+
+
+def monthly_history_totals(spark: SparkSession, data_dir: str, cutover: str = "2020-01-01") -> DataFrame:
+    """Monthly totals over the archive before ``cutover`` and the ledger from it on."""
+    tables = _tables(spark, data_dir)
+    columns = ["created_at", "user_key", "amount"]
+    boundary = F.lit(cutover).cast("timestamp_ntz")
+    rows = tables.archive.where(F.col("created_at") < boundary).select(*columns).unionByName(
+        tables.ledger.where(F.col("created_at") >= boundary).select(*columns)
+    )
+    return rows.groupBy(month_key("created_at").alias("month_key")).agg(
+        F.count_distinct("user_key").cast("long").alias("user_count"),
+        F.count(F.lit(1)).cast("long").alias("tx_count"),
+        F.sum("amount").cast("decimal(38,4)").alias("net_volume"),
+        F.sum(F.abs("amount")).cast("decimal(38,4)").alias("abs_volume"),
+    )
+
+
+# ------------------------------------------------------------ feature sets
+
+
+def feature_pair_lift(spark: SparkSession, data_dir: str, start=JANUARY[0], end=JANUARY[1]) -> DataFrame:
+    """Pairs of codes used together: users of both, support and lift."""
+    return feature_sets.feature_pair_lift(report_usage(_tables(spark, data_dir), start, end))
+
+
+def frequent_feature_sets(spark: SparkSession, data_dir: str, min_support: float = 0.01, start=JANUARY[0], end=JANUARY[1]) -> DataFrame:
+    """Sets of up to three codes used together by at least ``min_support`` of active users."""
+    return feature_sets.frequent_feature_sets(report_usage(_tables(spark, data_dir), start, end), min_support)
+
+
+def combination_parents(spark: SparkSession, data_dir: str, start=JANUARY[0], end=JANUARY[1]) -> DataFrame:
+    """Each combination linked to the present combinations with one code fewer."""
+    combos = _totals(_tables(spark, data_dir), start, end).select(month_key(PERIOD).alias("month_key"), "combination")
+    return feature_sets.combination_parents(combos)
+
+
+# --------------------------------------------------------------- history
+
+
+def combination_size_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users per month by how many distinct codes they used."""
+    return history.combination_size_distribution(_user_months(_tables(spark, data_dir)))
+
+
+def feature_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month and code: users who used it at all and their share of active users."""
+    return history.feature_reach(_all_month_usage(_tables(spark, data_dir)))
+
+
+def combination_trend(spark: SparkSession, data_dir: str, first: str = "202309", last: str = "202401") -> DataFrame:
+    """Month-over-month change in users per combination."""
+    return history.combination_trend(_user_months(_tables(spark, data_dir), first, last), first, last)
+
+
+def combination_transitions(spark: SparkSession, data_dir: str, first: str = "202309", last: str = "202401") -> DataFrame:
+    """Users moving from each combination to next month's combination (or 'inactive')."""
+    return history.combination_transitions(_user_months(_tables(spark, data_dir), first, last), last)
+
+
+def combination_retention(spark: SparkSession, data_dir: str, first: str = "202309", last: str = "202401") -> DataFrame:
+    """Share of each month's combination users active in the next month."""
+    return history.combination_retention(_user_months(_tables(spark, data_dir), first, last), last)
+
+
+def first_month_combinations(spark: SparkSession, data_dir: str, first: str = "202309", last: str = "202401") -> DataFrame:
+    """Combinations new users take up in their sign-up month."""
+    tables = _tables(spark, data_dir)
+    return history.first_month_combinations(_user_months(tables, first, last), tables.users)
+
+
+def user_concentration(spark: SparkSession, data_dir: str, first: str = "202309", last: str = "202401", top: int = 10) -> DataFrame:
+    """The largest users by absolute volume per month and their share of it."""
+    return history.user_concentration(_user_months(_tables(spark, data_dir), first, last), top)
+
+
+# ------------------------------------------------------------- sketches
+
+
+def approx_feature_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct users per month and code (HyperLogLog++)."""
+    return sketches.approx_feature_reach(_all_month_usage(_tables(spark, data_dir)))
+
+
+def approx_amount_quantiles(spark: SparkSession, data_dir: str, start=JANUARY[0], end=JANUARY[1]) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of |amount| per code."""
+    return sketches.approx_amount_quantiles(_january_rows(_tables(spark, data_dir), start, end))
+
+
+def approx_daily_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct users per day, ledger and partner rows together."""
+    tables = _tables(spark, data_dir)
+    return sketches.approx_daily_active_users(audits.feed_rows(tables.ledger, tables.external))
+
+
+def approx_top_combinations(spark: SparkSession, data_dir: str, min_share: float = 0.01, start=JANUARY[0], end=JANUARY[1]) -> DataFrame:
+    """Heavy-hitter combinations: those held by at least ``min_share`` of active users.
+
+    A user's combination needs all of the user's rows, so the per-user
+    grouping is the whole cost; counting users per combination on top of it
+    is a cheap partial aggregate and is kept exact.
+    """
+    totals = _totals(_tables(spark, data_dir), start, end).select(PERIOD, "combination", "user_count")
+    month_users = totals.groupBy(PERIOD).agg(F.sum("user_count").alias("_users"))
+    heavy = count("user_count") >= count("_users") * F.lit(Decimal(str(min_share)))
+    return totals.join(F.broadcast(month_users), PERIOD).where(heavy).select(
+        month_key(PERIOD).alias("month_key"), "combination", F.col("user_count").alias("user_count_approx")
+    )
+
+
+# ---------------------------------------------------------------- audits
+
+
+def late_arrival_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Months that received rows after they closed."""
+    tables = _tables(spark, data_dir)
+    return audits.late_arrival_audit(audits.feed_rows(tables.ledger, tables.external))
+
+
+def duplicate_delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact copies and re-sent entries per source and month."""
+    tables = _tables(spark, data_dir)
+    return audits.duplicate_delivery_audit(tables.ledger, tables.external)
+
+
+def unknown_user_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows the report drops for a NULL or unknown user, per source and month."""
+    tables = _tables(spark, data_dir)
+    return audits.unknown_user_audit(audits.feed_rows(tables.ledger, tables.external), tables.users)
+
+
+def orphan_request_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bank-transfer rows whose direction is unknown, per month."""
+    tables = _tables(spark, data_dir)
+    return audits.orphan_request_audit(tables.ledger, tables.requests)
+
+
+def unlabelled_codes(spark: SparkSession, data_dir: str, start=JANUARY[0], end=JANUARY[1]) -> DataFrame:
+    """Codes used in the window that have no catalog label."""
+    tables = _tables(spark, data_dir)
+    usage = report_usage(tables, start, end)
+    per_code = usage.groupBy("code").agg(
+        F.sum("tx_count").cast("long").alias("tx_count"), F.count(F.lit(1)).cast("long").alias("user_count")
+    )
+    return per_code.join(tables.catalog.select("code"), "code", "left_anti")
+
+
+def cross_source_id_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Entry ids present in both the ledger and the partner feed."""
+    tables = _tables(spark, data_dir)
+    return audits.cross_source_id_collisions(tables.ledger, tables.external)
+
+
+def user_profile_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accounts by why they do or do not count toward average age."""
+    return audits.user_profile_audit(_tables(spark, data_dir).users)
+
+
+def validate_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean and quarantined ledger rows; returns each failing (row, rule)."""
+    return jobs.validate_ledger(spark, _tables(spark, data_dir), shared_path(spark, "validated_ledger"))
+
+
+def dedupe_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ledger merged into a table with one row per id, the latest delivery winning."""
+    target = shared_path(spark, "deduped_ledger")
+    jobs.upsert_by_key(spark, _tables(spark, data_dir).ledger, target, "tx_id", "loaded_at", keep="latest")
+    return spark.read.schema(schemas.LEDGER).parquet(target)
+
+
+def load_ledger_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw ledger files loaded into a month-partitioned table, read back."""
+    return loaders.load_ledger_files(spark, f"{data_dir.rstrip('/')}/ledger_entries.parquet", shared_path(spark, "ledger"))
+
+
+def load_external_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The partner feed aligned to the ledger's columns in a month-partitioned table, read back."""
+    return loaders.load_external_feed(
+        spark, f"{data_dir.rstrip('/')}/external_entries.parquet", shared_path(spark, "external")
+    )
+
+
+# ---------------------------------------------------------------- models
+
+
+def user_segment_clusters(spark: SparkSession, data_dir: str, k: int = 8) -> DataFrame:
+    """K-means behaviour segments of user-months from their feature mix and volumes."""
+    from mixlens.operators.models import user_segments
+
+    return user_segments(_all_month_usage(_tables(spark, data_dir)), k)
+
+
+def next_month_feature_adoption(spark: SparkSession, data_dir: str, code: str = "2.12", score_month: str = "2024-01-01") -> DataFrame:
+    """Each user's probability of using ``code`` next month, from this month's features."""
+    from mixlens.operators.models import next_month_adoption
+
+    scores, _ = next_month_adoption(_all_month_usage(_tables(spark, data_dir)), code, score_month)
+    return scores
+
+
+def combination_anomaly_scores(spark: SparkSession, data_dir: str, first: str = "202309", last: str = "202401", threshold: float = 3.0) -> DataFrame:
+    """Combination-months whose users or volume depart from the combination's own history."""
+    from mixlens.operators.models import combination_anomalies
+
+    umc = _user_months(_tables(spark, data_dir), first, last)
+    counts = umc.groupBy("month_key", "combination").agg(
+        F.count(F.lit(1)).cast("long").alias("user_count"), F.sum("abs_volume").alias("abs_volume")
+    )
+    return combination_anomalies(counts, threshold)
+
+
+# ------------------------------------------------------------- streaming
+
+
+def _stream_folders(spark: SparkSession, name: str):
+    from mixlens.streaming.jobs import StreamFolders
+
+    return StreamFolders(shared_path(spark, name))
+
+
+def streaming_month_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream both feeds into the month-partitioned report; returns the report after all rows."""
+    from mixlens.streaming import jobs as streams
+
+    tables = _tables(spark, data_dir)
+    folders = _stream_folders(spark, "stream-report")
+    feed = streams.feed_stream(spark, f"{data_dir}/ledger_entries.parquet", f"{data_dir}/external_entries.parquet")
+    streams.stream_month_report(spark, feed, tables.requests, tables.users, tables.catalog, folders)
+    return streams.read_month_report(spark, folders).select(
+        "month_key", "combination", "feature_count", "user_count", "tx_count", "abs_volume", "net_volume"
+    )
+
+
+def streaming_daily_feature_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream both feeds into per-day, per-code totals; returns the totals after all rows."""
+    from mixlens.streaming import jobs as streams
+
+    tables = _tables(spark, data_dir)
+    folders = _stream_folders(spark, "stream-daily")
+    feed = streams.feed_stream(spark, f"{data_dir}/ledger_entries.parquet", f"{data_dir}/external_entries.parquet")
+    streams.stream_daily_feature_totals(spark, feed, tables.requests, folders)
+    return spark.read.schema(streams.DAILY_TOTALS).parquet(folders.output).drop("month_key")
+
+
+def streaming_ledger_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the ledger into a table with one row per id, first delivery kept."""
+    from mixlens.streaming import jobs as streams
+
+    folders = _stream_folders(spark, "stream-dedupe")
+    streams.stream_ledger_dedupe(spark, streams.ledger_stream(spark, f"{data_dir}/ledger_entries.parquet"), folders)
+    return spark.read.schema(schemas.LEDGER).parquet(folders.output).select(
+        "tx_id", "created_at", "user_key", "feature_type", "amount", "loaded_at"
+    )
+
+
+def streaming_late_row_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream both feeds and keep a running count of late rows per month."""
+    from mixlens.streaming import jobs as streams
+
+    folders = _stream_folders(spark, "stream-late")
+    feed = streams.feed_stream(spark, f"{data_dir}/ledger_entries.parquet", f"{data_dir}/external_entries.parquet")
+    streams.stream_late_rows(spark, feed, folders)
+    return spark.read.parquet(folders.output)

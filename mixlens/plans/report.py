@@ -54,11 +54,16 @@ LIST_COLUMNS = [
 ]
 
 
-def report_usage(tables, start, end, grain: str = "month", rules=REPORT_RULES) -> DataFrame:
+def report_usage(tables, start=None, end=None, grain: str = "month", rules=REPORT_RULES, windows=None) -> DataFrame:
     """(period, user, code) usage of the report population, with user ages at the period start."""
-    coded = classify_features(tables.ledger, tables.external, tables.requests, start, end, rules)
+    coded = classify_features(tables.ledger, tables.external, tables.requests, start, end, rules, windows)
+    return usage_from_coded(coded, tables.users, grain)
+
+
+def usage_from_coded(coded: DataFrame, users: DataFrame, grain: str = "month") -> DataFrame:
+    """Aggregate coded rows per (period, user, code), then keep known users and add ages."""
     usage = usage_by_user(with_period(coded, grain))
-    return with_user_attributes(usage, tables.users)
+    return with_user_attributes(usage, users)
 
 
 def combination_metrics(usage: DataFrame, catalog: DataFrame | None = None) -> DataFrame:
@@ -157,8 +162,12 @@ def render_report(df: DataFrame, names=None) -> DataFrame:
     return df.select(*[columns[c].alias(c) for c in REPORT_COLUMNS])
 
 
-def full_report(tables, start, end, grain: str = "month", rules=REPORT_RULES) -> DataFrame:
-    """All 30 report columns for ``[start, end)``, one row per (period, combination)."""
-    usage = report_usage(tables, start, end, grain, rules)
-    totals = combination_totals(combination_metrics(usage, tables.catalog))
-    return render_report(scored(totals))
+def report_from_usage(usage: DataFrame, catalog: DataFrame | None, names=None) -> DataFrame:
+    """The 30 report columns from (period, user, code) usage of known users."""
+    totals = combination_totals(combination_metrics(usage, catalog))
+    return render_report(scored(totals), names)
+
+
+def full_report(tables, start=None, end=None, grain: str = "month", rules=REPORT_RULES, windows=None, names=None) -> DataFrame:
+    """All 30 report columns for ``[start, end)`` (or ``windows``), one row per (period, combination)."""
+    return report_from_usage(report_usage(tables, start, end, grain, rules, windows), tables.catalog, names)
