@@ -24,7 +24,10 @@ def global_positions(df: DataFrame, order: list, name: str = "position", keys=()
     """
     keys = list(keys)
     ensure_checkpoint_dir(df.sparkSession)
-    ordered = df.orderBy(*[F.col(k) for k in keys], *order).checkpoint(eager=True)
+    # Persist first so the checkpoint is written from one sort, not a second one.
+    sorted_rows = df.orderBy(*[F.col(k) for k in keys], *order).persist()
+    ordered = sorted_rows.checkpoint(eager=True)
+    sorted_rows.unpersist()
     tagged = ordered.withColumn("_part", F.spark_partition_id()).withColumn("_id", F.monotonically_increasing_id())
     sizes = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_rows"))
     offsets = sizes.select(

@@ -42,6 +42,7 @@ from mixlens.operators.population import classify_features, with_period
 from mixlens.operators.scoring import competition_rank, shares
 from mixlens.operators.usage import usage_by_user, with_user_attributes
 from mixlens.schemas import REPORT_COLUMNS
+from mixlens.sources.sinks import materialize
 
 LIST_COLUMNS = [
     "tx_count_list",
@@ -130,8 +131,13 @@ def token_names() -> F.Column:
 
 
 def scored(totals: DataFrame, keys=(PERIOD,)) -> DataFrame:
-    """Totals with the three ranks, their mean, the three shares and their mean."""
-    df = totals.withColumn("_volume", round2("abs_volume"))
+    """Totals with the three ranks, their mean, the three shares and their mean.
+
+    The combination rows are materialized once (they are few next to the
+    transactions), so the rank histograms and period totals that join back
+    to them do not recompute the aggregation below.
+    """
+    df = materialize(totals.withColumn("_volume", round2("abs_volume")))
     df = competition_rank(df, keys, "user_count", "rank_users")
     df = competition_rank(df, keys, "tx_count", "rank_tx")
     df = competition_rank(df, keys, "_volume", "rank_volume")

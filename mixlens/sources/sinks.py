@@ -12,13 +12,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from mixlens.session import ensure_checkpoint_dir
+from mixlens.session import shared_path
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` fully into the reliable checkpoint folder and cut its lineage."""
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Compute ``df`` once into a Parquet table below the shared checkpoint root and read it back.
+
+    This cuts the lineage (a lost executor does not recompute the upstream)
+    and gives later joins the table's real size.
+    """
+    path = shared_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def replace_partitions(df: DataFrame, target: str, column: str, values, schema=None) -> None:
