@@ -30,16 +30,15 @@ def enrich_transfer_type(ledger: DataFrame, requests: DataFrame, rules=REPORT_RU
     id never pile up on the single partition that NULL keys hash to.
     """
     types = lookup_types(rules)
-    needs = F.coalesce(
-        F.col("feature_type").isin(types) & F.col("starting_request_id").isNotNull(), F.lit(False)
-    ) if types else F.lit(False)
+    needs = (F.col("feature_type").isin(types) & F.col("starting_request_id").isNotNull()) if types else F.lit(False)
     lookup = requests.select(F.col("request_id"), F.col("bank_transfer_type"))
+    # ``needs`` alone is pushed into the scan; its NULL-safe complement takes every other row.
     typed = (
         ledger.where(needs)
         .join(lookup, F.col("starting_request_id") == F.col("request_id"), "left")
         .drop("request_id")
     )
-    other = ledger.where(~needs).withColumn("bank_transfer_type", F.lit(None).cast("int"))
+    other = ledger.where(~F.coalesce(needs, F.lit(False))).withColumn("bank_transfer_type", F.lit(None).cast("int"))
     return typed.unionByName(other)
 
 
