@@ -139,6 +139,7 @@ def combination_parents(combinations: DataFrame, keys=("month_key",)) -> DataFra
         ).alias("candidate"),
     ).where(F.size(codes) > 1)
     present = combinations.select(*keys, F.col("combination").alias("parent"))
-    return candidates.select(*keys, "combination", "candidate.parent", "candidate.dropped_code").join(
+    linked = candidates.select(*keys, "combination", "candidate.parent", "candidate.dropped_code").join(
         present, [*keys, "parent"], "inner"
     )
+    return linked.select(*keys, "combination", "parent", "dropped_code")

@@ -646,7 +646,7 @@ def dedupe_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ledger merged into a table with one row per id, the latest delivery winning."""
     target = shared_path(spark, "deduped_ledger")
     jobs.upsert_by_key(spark, _tables(spark, data_dir).ledger, target, "tx_id", "loaded_at", keep="latest")
-    return spark.read.schema(schemas.LEDGER).parquet(target)
+    return spark.read.schema(schemas.LEDGER).parquet(target).select(*schemas.LEDGER.fieldNames())
 
 
 def load_ledger_files(spark: SparkSession, data_dir: str) -> DataFrame:
