@@ -28,7 +28,7 @@ from mixlens.operators.combinations import PERIOD, combination_totals
 from mixlens.operators.labels import substring_names
 from mixlens.operators.ordering import global_positions
 from mixlens.operators.population import classify_features, code_ledger, known_user_rows
-from mixlens.operators.scoring import competition_rank, shares
+from mixlens.operators.scoring import competition_rank, competition_ranks, shares
 from mixlens.operators.usage import usage_by_user, user_ages as account_ages
 from mixlens.plans import jobs
 from mixlens.plans.report import (
@@ -199,8 +199,7 @@ def archive_combination_report(spark: SparkSession, data_dir: str, month: str =
     )
     totals = combination_totals(combination_metrics(usage_from_coded(coded, tables.users)))
     totals = totals.withColumn("_volume", round2("abs_volume"))
-    ranked = competition_rank(totals, [PERIOD], "user_count", "rank_users")
-    ranked = competition_rank(ranked, [PERIOD], "_volume", "rank_volume")
+    ranked = competition_ranks(totals, [PERIOD], {"user_count": "rank_users", "_volume": "rank_volume"})
     ranked = shares(ranked, [PERIOD], {"user_count": "_share"})
     summary = summary_columns(ranked)
     return ranked.select(

@@ -39,7 +39,7 @@ from mixlens.operators.combinations import (
     with_labels,
 )
 from mixlens.operators.population import classify_features, with_period
-from mixlens.operators.scoring import competition_rank, shares
+from mixlens.operators.scoring import competition_ranks, shares
 from mixlens.operators.usage import usage_by_user, with_user_attributes
 from mixlens.schemas import REPORT_COLUMNS
 from mixlens.sources.sinks import materialize
@@ -138,9 +138,7 @@ def scored(totals: DataFrame, keys=(PERIOD,)) -> DataFrame:
     to them do not recompute the aggregation below.
     """
     df = materialize(totals.withColumn("_volume", round2("abs_volume")))
-    df = competition_rank(df, keys, "user_count", "rank_users")
-    df = competition_rank(df, keys, "tx_count", "rank_tx")
-    df = competition_rank(df, keys, "_volume", "rank_volume")
+    df = competition_ranks(df, keys, {"user_count": "rank_users", "tx_count": "rank_tx", "_volume": "rank_volume"})
     df = shares(df, keys, {"user_count": "_user_share", "tx_count": "_tx_share", "_volume": "_volume_share"})
     rank_sum = F.col("rank_users") + F.col("rank_tx") + F.col("rank_volume")
     three = F.lit(3).cast("decimal(20,0)")
