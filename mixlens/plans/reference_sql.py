@@ -12,6 +12,8 @@ from __future__ import annotations
 from importlib import resources
 
 JANUARY = ("2024-01-01", "2024-02-01")
+# Bounds that hold every created_at, for the queries that read the whole history.
+ALL_TIME = ("0001-01-01", "9999-12-31")
 
 
 def _text(name: str) -> str:
@@ -73,6 +75,18 @@ def exact_set_cohort(types=(0, 3, 8), month: str = "201608") -> str:
     )
 
 
+def user_month_combinations() -> str:
+    return _text("user_month_combinations").format(report_population=report_population(*ALL_TIME))
+
+
+def combination_size_distribution() -> str:
+    return _text("combination_size_distribution").format(user_month_combinations=user_month_combinations())
+
+
+def feature_reach() -> str:
+    return _text("feature_reach").format(report_population=report_population(*ALL_TIME))
+
+
 def statements() -> dict[str, str]:
     """Each checked query's name and its statement at the queries' default parameters."""
     return {
@@ -85,4 +99,7 @@ def statements() -> dict[str, str]:
         "monthly_history_totals": monthly_history_totals(),
         "cross_source_id_collisions": cross_source_id_collisions(),
         "exact_set_cohort": exact_set_cohort(),
+        "user_month_combinations": user_month_combinations(),
+        "combination_size_distribution": combination_size_distribution(),
+        "feature_reach": feature_reach(),
     }
