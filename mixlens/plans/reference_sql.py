@@ -87,6 +87,42 @@ def feature_reach() -> str:
     return _text("feature_reach").format(report_population=report_population(*ALL_TIME))
 
 
+def _code_list(codes: str) -> str:
+    return ", ".join(codes.split("/"))
+
+
+def users_with_all(codes: str = "1.00/2.12") -> str:
+    return _text("users_with_all").format(
+        report_population=report_population(), codes=_code_list(codes), code_count=len(set(codes.split("/")))
+    )
+
+
+def users_without_others(codes: str = "1.00/2.12/15.00") -> str:
+    return _text("users_without_others").format(report_population=report_population(), codes=_code_list(codes))
+
+
+def cohort_totals(codes: str = "1.00/2.12") -> str:
+    return _text("cohort_totals").format(
+        report_population=report_population(), codes=_code_list(codes), code_count=len(set(codes.split("/")))
+    )
+
+
+def lifetime_exclusive_cohort(start: str = "2016-08-01", end: str = "2016-09-01") -> str:
+    return _text("lifetime_exclusive_cohort").format(start=start, end=end)
+
+
+def mixed_scope_cohort(start: str = "2016-08-01", end: str = "2016-09-01") -> str:
+    return _text("mixed_scope_cohort").format(start=start, end=end)
+
+
+def exclusive_user_count(start: str = "2023-09-01", end: str = "2024-02-20") -> str:
+    return _text("exclusive_user_count").format(start=start, end=end)
+
+
+def unknown_user_audit() -> str:
+    return _text("unknown_user_audit")
+
+
 def statements() -> dict[str, str]:
     """Each checked query's name and its statement at the queries' default parameters."""
     return {
@@ -102,4 +138,11 @@ def statements() -> dict[str, str]:
         "user_month_combinations": user_month_combinations(),
         "combination_size_distribution": combination_size_distribution(),
         "feature_reach": feature_reach(),
+        "users_with_all": users_with_all(),
+        "users_without_others": users_without_others(),
+        "cohort_totals": cohort_totals(),
+        "lifetime_exclusive_cohort": lifetime_exclusive_cohort(),
+        "mixed_scope_cohort": mixed_scope_cohort(),
+        "exclusive_user_count": exclusive_user_count(),
+        "unknown_user_audit": unknown_user_audit(),
     }
