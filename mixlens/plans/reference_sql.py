@@ -9,6 +9,7 @@ statements live in the ``sql`` folder beside this module.
 
 from __future__ import annotations
 
+import datetime as dt
 from importlib import resources
 
 JANUARY = ("2024-01-01", "2024-02-01")
@@ -123,6 +124,51 @@ def unknown_user_audit() -> str:
     return _text("unknown_user_audit")
 
 
+def _month_bounds(month: str) -> tuple[str, str]:
+    year, mon = int(month[:4]), int(month[4:])
+    return f"{year:04d}-{mon:02d}-01", f"{year + mon // 12:04d}-{mon % 12 + 1:02d}-01"
+
+
+def ledger_check_codes(start: str, end: str) -> str:
+    return _text("ledger_check_codes").format(start=start, end=end)
+
+
+def users_by_feature_count(n: int = 3, month: str = "201608") -> str:
+    start, end = _month_bounds(month)
+    return _text("users_by_feature_count").format(n=n, start=start, end=end)
+
+
+def single_feature_day_cohort(day: str = "2024-01-22") -> str:
+    following = (dt.date.fromisoformat(day) + dt.timedelta(days=1)).isoformat()
+    return _text("single_feature_day_cohort").format(ledger_check_codes=ledger_check_codes(day, following))
+
+
+def exact_multiset_cohort(codes: str = "1.00/2.12/15.00", start: str = "2024-02-01", end: str = "2024-02-20") -> str:
+    return _text("exact_multiset_cohort").format(
+        ledger_check_codes=ledger_check_codes(start, end), codes=codes, start=start, end=end
+    )
+
+
+def duplicate_delivery_audit() -> str:
+    return _text("duplicate_delivery_audit")
+
+
+def late_arrival_audit() -> str:
+    return _text("late_arrival_audit")
+
+
+def combination_transitions(first: str = "202309", last: str = "202401") -> str:
+    return _text("combination_transitions").format(
+        user_month_combinations=user_month_combinations(), first=first, last=last
+    )
+
+
+def combination_retention(first: str = "202309", last: str = "202401") -> str:
+    return _text("combination_retention").format(
+        user_month_combinations=user_month_combinations(), first=first, last=last
+    )
+
+
 def statements() -> dict[str, str]:
     """Each checked query's name and its statement at the queries' default parameters."""
     return {
@@ -145,4 +191,11 @@ def statements() -> dict[str, str]:
         "mixed_scope_cohort": mixed_scope_cohort(),
         "exclusive_user_count": exclusive_user_count(),
         "unknown_user_audit": unknown_user_audit(),
+        "users_by_feature_count": users_by_feature_count(),
+        "single_feature_day_cohort": single_feature_day_cohort(),
+        "exact_multiset_cohort": exact_multiset_cohort(),
+        "duplicate_delivery_audit": duplicate_delivery_audit(),
+        "late_arrival_audit": late_arrival_audit(),
+        "combination_transitions": combination_transitions(),
+        "combination_retention": combination_retention(),
     }
