@@ -169,6 +169,38 @@ def combination_retention(first: str = "202309", last: str = "202401") -> str:
     )
 
 
+def orphan_request_audit() -> str:
+    return _text("orphan_request_audit")
+
+
+def unlabelled_codes() -> str:
+    return _text("unlabelled_codes").format(report_population=report_population())
+
+
+def user_profile_audit() -> str:
+    return _text("user_profile_audit")
+
+
+def first_month_combinations(first: str = "202309", last: str = "202401") -> str:
+    return _text("first_month_combinations").format(
+        user_month_combinations=user_month_combinations(), first=first, last=last
+    )
+
+
+def combination_trend(first: str = "202309", last: str = "202401") -> str:
+    return _text("combination_trend").format(
+        user_month_combinations=user_month_combinations(), first=first, last=last
+    )
+
+
+def filter_features(codes: str = "1.00/2.12/15.00") -> str:
+    return _text("filter_features").format(coded_rows=coded_rows(), codes=_code_list(codes))
+
+
+def user_feature_proportion() -> str:
+    return _text("user_feature_proportion").format(report_population=report_population())
+
+
 def statements() -> dict[str, str]:
     """Each checked query's name and its statement at the queries' default parameters."""
     return {
@@ -198,4 +230,11 @@ def statements() -> dict[str, str]:
         "late_arrival_audit": late_arrival_audit(),
         "combination_transitions": combination_transitions(),
         "combination_retention": combination_retention(),
+        "orphan_request_audit": orphan_request_audit(),
+        "unlabelled_codes": unlabelled_codes(),
+        "user_profile_audit": user_profile_audit(),
+        "first_month_combinations": first_month_combinations(),
+        "combination_trend": combination_trend(),
+        "filter_features": filter_features(),
+        "user_feature_proportion": user_feature_proportion(),
     }
