@@ -201,6 +201,57 @@ def user_feature_proportion() -> str:
     return _text("user_feature_proportion").format(report_population=report_population())
 
 
+def _month_key(start: str) -> str:
+    return start[:4] + start[5:7]
+
+
+def combination_feature_metrics(start: str = JANUARY[0], end: str = JANUARY[1]) -> str:
+    return _text("combination_feature_metrics").format(
+        report_population=report_population(start, end), month_key=_month_key(start)
+    )
+
+
+def signed_volume_rates(start: str = JANUARY[0], end: str = JANUARY[1]) -> str:
+    return _text("signed_volume_rates").format(
+        report_population=report_population(start, end), month_key=_month_key(start)
+    )
+
+
+def combination_user_counts(start: str = JANUARY[0], end: str = JANUARY[1]) -> str:
+    return _text("combination_user_counts").format(report_population=report_population(start, end))
+
+
+def flag_rare_combinations(threshold: str = "0.01", start: str = JANUARY[0], end: str = JANUARY[1]) -> str:
+    return _text("flag_rare_combinations").format(
+        combination_user_counts=combination_user_counts(start, end), threshold=threshold, month_key=_month_key(start)
+    )
+
+
+def flag_low_quartile(start: str = JANUARY[0], end: str = JANUARY[1]) -> str:
+    return _text("flag_low_quartile").format(
+        combination_user_counts=combination_user_counts(start, end), month_key=_month_key(start)
+    )
+
+
+def user_concentration(top: int = 10, first: str = "202309", last: str = "202401") -> str:
+    return _text("user_concentration").format(
+        user_month_combinations=user_month_combinations(), top=top, first=first, last=last
+    )
+
+
+def feature_pair_lift(start: str = JANUARY[0], end: str = JANUARY[1]) -> str:
+    return _text("feature_pair_lift").format(report_population=report_population(start, end))
+
+
+def archive_combination_report(month: str = "201608") -> str:
+    start, end = _month_bounds(month)
+    return _text("archive_combination_report").format(start=start, end=end, month_key=month)
+
+
+def daily_combination_report(start: str = JANUARY[0], end: str = JANUARY[1]) -> str:
+    return _text("daily_combination_report").format(report_population=report_population(start, end))
+
+
 def statements() -> dict[str, str]:
     """Each checked query's name and its statement at the queries' default parameters."""
     return {
@@ -237,4 +288,12 @@ def statements() -> dict[str, str]:
         "combination_trend": combination_trend(),
         "filter_features": filter_features(),
         "user_feature_proportion": user_feature_proportion(),
+        "combination_feature_metrics": combination_feature_metrics(),
+        "signed_volume_rates": signed_volume_rates(),
+        "flag_rare_combinations": flag_rare_combinations(),
+        "flag_low_quartile": flag_low_quartile(),
+        "user_concentration": user_concentration(),
+        "feature_pair_lift": feature_pair_lift(),
+        "archive_combination_report": archive_combination_report(),
+        "daily_combination_report": daily_combination_report(),
     }
