@@ -252,6 +252,38 @@ def daily_combination_report(start: str = JANUARY[0], end: str = JANUARY[1]) ->
     return _text("daily_combination_report").format(report_population=report_population(start, end))
 
 
+def ordered_report(start: str = JANUARY[0], end: str = JANUARY[1]) -> str:
+    return _text("ordered_report").format(
+        combination_user_counts=combination_user_counts(start, end), month_key=_month_key(start)
+    )
+
+
+def top_combinations(k: int = 100, start: str = JANUARY[0], end: str = JANUARY[1]) -> str:
+    return _text("top_combinations").format(combination_report=combination_report(start, end), k=k)
+
+
+def combination_codes(start: str = JANUARY[0], end: str = JANUARY[1]) -> str:
+    return _text("combination_codes").format(report_population=report_population(start, end))
+
+
+def label_combinations(start: str = JANUARY[0], end: str = JANUARY[1]) -> str:
+    return _text("label_combinations").format(
+        combination_codes=combination_codes(start, end), month_key=_month_key(start)
+    )
+
+
+def combination_parents(start: str = JANUARY[0], end: str = JANUARY[1]) -> str:
+    return _text("combination_parents").format(
+        combination_codes=combination_codes(start, end), month_key=_month_key(start)
+    )
+
+
+def frequent_feature_sets(min_support: str = "0.01", start: str = JANUARY[0], end: str = JANUARY[1]) -> str:
+    return _text("frequent_feature_sets").format(
+        report_population=report_population(start, end), min_support=min_support
+    )
+
+
 def statements() -> dict[str, str]:
     """Each checked query's name and its statement at the queries' default parameters."""
     return {
@@ -296,4 +328,9 @@ def statements() -> dict[str, str]:
         "feature_pair_lift": feature_pair_lift(),
         "archive_combination_report": archive_combination_report(),
         "daily_combination_report": daily_combination_report(),
+        "ordered_report": ordered_report(),
+        "top_combinations": top_combinations(),
+        "label_combinations": label_combinations(),
+        "combination_parents": combination_parents(),
+        "frequent_feature_sets": frequent_feature_sets(),
     }
