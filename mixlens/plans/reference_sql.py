@@ -284,6 +284,18 @@ def frequent_feature_sets(min_support: str = "0.01", start: str = JANUARY[0], en
     )
 
 
+def combination_breakdowns(start: str = JANUARY[0], end: str = JANUARY[1]) -> str:
+    return _text("combination_breakdowns").format(
+        report_population=report_population(start, end), month_key=_month_key(start)
+    )
+
+
+def combination_rate_lists(start: str = JANUARY[0], end: str = JANUARY[1]) -> str:
+    return _text("combination_rate_lists").format(
+        report_population=report_population(start, end), month_key=_month_key(start)
+    )
+
+
 def statements() -> dict[str, str]:
     """Each checked query's name and its statement at the queries' default parameters."""
     return {
@@ -333,4 +345,6 @@ def statements() -> dict[str, str]:
         "label_combinations": label_combinations(),
         "combination_parents": combination_parents(),
         "frequent_feature_sets": frequent_feature_sets(),
+        "combination_breakdowns": combination_breakdowns(),
+        "combination_rate_lists": combination_rate_lists(),
     }
