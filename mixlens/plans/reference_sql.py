@@ -296,6 +296,27 @@ def combination_rate_lists(start: str = JANUARY[0], end: str = JANUARY[1]) -> st
     )
 
 
+def load_ledger_files() -> str:
+    return _text("load_ledger_files")
+
+
+def load_external_feed() -> str:
+    return _text("load_external_feed")
+
+
+def lookup_combination(month_key: str = "202401", combination: str = "1.00/2.12") -> str:
+    start, end = _month_bounds(month_key)
+    return _text("lookup_combination").format(
+        combination_report=combination_report(start, end), month_key=month_key, combination=combination
+    )
+
+
+def feature_deviations(start: str = JANUARY[0], end: str = JANUARY[1]) -> str:
+    return _text("feature_deviations").format(
+        report_population=report_population(start, end), month_key=_month_key(start)
+    )
+
+
 def statements() -> dict[str, str]:
     """Each checked query's name and its statement at the queries' default parameters."""
     return {
@@ -347,4 +368,8 @@ def statements() -> dict[str, str]:
         "frequent_feature_sets": frequent_feature_sets(),
         "combination_breakdowns": combination_breakdowns(),
         "combination_rate_lists": combination_rate_lists(),
+        "load_ledger_files": load_ledger_files(),
+        "load_external_feed": load_external_feed(),
+        "lookup_combination": lookup_combination(),
+        "feature_deviations": feature_deviations(),
     }
