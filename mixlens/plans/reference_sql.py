@@ -315,6 +315,10 @@ def feature_deviations(start: str = JANUARY[0], end: str = JANUARY[1]) -> str:
     )
 
 
+def validate_ledger() -> str:
+    return _text("validate_ledger")
+
+
 def statements() -> dict[str, str]:
     """Each checked query's name and its statement at the queries' default parameters."""
     return {
@@ -370,4 +374,5 @@ def statements() -> dict[str, str]:
         "load_external_feed": load_external_feed(),
         "lookup_combination": lookup_combination(),
         "feature_deviations": feature_deviations(),
+        "validate_ledger": validate_ledger(),
     }
