@@ -319,6 +319,53 @@ def validate_ledger() -> str:
     return _text("validate_ledger")
 
 
+def stored_report(start: str = JANUARY[0], end: str = JANUARY[1]) -> str:
+    return _text("stored_report").format(
+        combination_report=combination_report(start, end),
+        combination_breakdowns=combination_breakdowns(start, end),
+        combination_rate_lists=combination_rate_lists(start, end),
+        label_combinations=label_combinations(start, end),
+    )
+
+
+def refresh_month_to_date(as_of: str = "2024-02-20") -> str:
+    """The stored month of a run on ``as_of``: the month to date, or the whole previous month on the 1st."""
+    day_before = dt.date.fromisoformat(as_of) - dt.timedelta(days=1)
+    return stored_report(day_before.replace(day=1).isoformat(), as_of)
+
+
+def close_previous_month(as_of: str = "2024-02-01") -> str:
+    return (
+        "SELECT month_key, combination, user_count, tx_count, abs_volume, net_volume, composite_rank, "
+        f"composite_share, combination_names FROM ({refresh_month_to_date(as_of)})"
+    )
+
+
+def _month_range(first: str, last: str) -> list[str]:
+    keys, month = [], first
+    while month <= last:
+        keys.append(month)
+        _, following = _month_bounds(month)
+        month = following[:4] + following[5:7]
+    return keys
+
+
+def backfill_months(first: str = "202309", last: str = "202401") -> str:
+    """Every stored row of the months ``first`` to ``last``, each month reported on its own."""
+    return "\nUNION ALL\n".join(
+        f"SELECT * FROM ({stored_report(*_month_bounds(month))})" for month in _month_range(first, last)
+    )
+
+
+def backfill_late_months(first: str = "202309", last: str = "202401") -> str:
+    """The stored headline columns of the months in range that received late rows."""
+    return (
+        "SELECT month_key, combination, user_count, tx_count, abs_volume, net_volume, composite_rank, "
+        f"composite_share, combination_names FROM ({backfill_months(first, last)}) "
+        f"WHERE month_key IN (SELECT month_key FROM ({late_arrival_audit()}) WHERE needs_backfill)"
+    )
+
+
 def statements() -> dict[str, str]:
     """Each checked query's name and its statement at the queries' default parameters."""
     return {
@@ -375,4 +422,8 @@ def statements() -> dict[str, str]:
         "lookup_combination": lookup_combination(),
         "feature_deviations": feature_deviations(),
         "validate_ledger": validate_ledger(),
+        "refresh_month_to_date": refresh_month_to_date(),
+        "close_previous_month": close_previous_month(),
+        "backfill_months": backfill_months(),
+        "backfill_late_months": backfill_late_months(),
     }
