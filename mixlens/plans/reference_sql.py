@@ -366,6 +366,14 @@ def backfill_late_months(first: str = "202309", last: str = "202401") -> str:
     )
 
 
+def reconcile_report(start: str = JANUARY[0], end: str = JANUARY[1]) -> str:
+    return _text("reconcile_report").format(
+        combination_report=combination_report(start, end),
+        report_population=report_population(start, end),
+        month_key=_month_key(start),
+    )
+
+
 def statements() -> dict[str, str]:
     """Each checked query's name and its statement at the queries' default parameters."""
     return {
@@ -426,4 +434,5 @@ def statements() -> dict[str, str]:
         "close_previous_month": close_previous_month(),
         "backfill_months": backfill_months(),
         "backfill_late_months": backfill_late_months(),
+        "reconcile_report": reconcile_report(),
     }
