@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mixlens.llm import line_quality, mixing, warc
+from mixlens.llm import huffman, line_quality, mixing, packing, warc
 
 
 def line_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,3 +33,16 @@ def web_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     return records.where("kind != 'gap'").select(
         "page_id", "payload_bytes", "payload_digest", F.col("kind").alias("record_type"), "refers_to", "path", "offset"
     )
+
+
+def mixture_packing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pieces in which documents are packed into windows of 4096 tokens."""
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
+    return packing.pack(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+
+
+def huffman_token_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents written to Huffman-coded token files, as read back from them."""
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
+    files = huffman.write_files(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    return huffman.read_documents(files).drop("ids")

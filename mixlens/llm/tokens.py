@@ -8,8 +8,12 @@ remembered: running text repeats most of its pieces, so few of them reach the to
 from __future__ import annotations
 
 import re
+import zlib
+from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
+import pyarrow as pa
 
 # A space inside or at the end of a longer run of white space is no boundary.
 _RUN = re.compile(r"\s \s|\s \Z")
@@ -84,3 +88,23 @@ class TokenCoder(dict):
 
     def ids(self, data: bytes) -> np.ndarray:
         return np.frombuffer(data, self.dtype)
+
+
+@lru_cache(maxsize=1)
+def coder(path: str, end_id: int | None) -> TokenCoder:
+    """One coder for each Python worker, kept from task to task."""
+    return TokenCoder(path, end_id)
+
+
+def encoded(batches: Iterator[pa.RecordBatch], path: str, end_id: int | None, rows: int = 500) -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
+    """Slices of the batches with the ids of their ``text`` column."""
+    own = coder(path, end_id)
+    for batch in batches:
+        for start in range(0, batch.num_rows, rows):
+            part = batch.slice(start, rows)
+            yield part, own.encode(part.column("text").to_pylist())
+
+
+def checksum(ids: np.ndarray) -> int:
+    """CRC-32 of ids as little-endian unsigned 32-bit integers."""
+    return zlib.crc32(ids.astype("<u4", copy=False))
