@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mixlens.llm import huffman, line_quality, mixing, packing, warc
+from mixlens.llm import huffman, jaccard_join, line_quality, mixing, packing, warc
 
 
 def line_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,3 +46,8 @@ def huffman_token_files(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
     files = huffman.write_files(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     return huffman.read_documents(files).drop("ids")
+
+
+def shingle_jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents grouped by links between texts whose five-word shingles overlap by 80 % or more."""
+    return jaccard_join.similar_groups(spark.read.parquet(f"{data_dir}/documents.parquet"))
