@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 
 from mixlens.llm.components import components
 from mixlens.llm.shingles import Shingler, bitmap, mix
+from mixlens.llm.tiles import by_tile
 from mixlens.sources.sinks import materialize
 
 SETS = pa.schema(
@@ -96,22 +97,6 @@ def tie(ids: np.ndarray, sizes: np.ndarray, bits: list[bytes], percent: int, con
     return edges
 
 
-def by_tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-    """The rows of each tile, from batches that are sorted by ``tile``."""
-    held: list[pa.RecordBatch] = []
-    for batch in batches:
-        tiles = batch.column("tile").to_numpy()
-        cuts = [0, *(np.flatnonzero(np.diff(tiles)) + 1).tolist(), len(tiles)]
-        for start, end in zip(cuts[:-1], cuts[1:], strict=True):
-            if held and start < end and held[0].column("tile")[0].as_py() != tiles[start]:
-                yield pa.Table.from_batches(held)
-                held = []
-            if start < end:
-                held.append(batch.slice(start, end - start))
-    if held:
-        yield pa.Table.from_batches(held)
-
-
 def in_blocks(rows: DataFrame, group: str, node: str, block: int, banded: bool, percent: int) -> DataFrame:
     """``tile`` for each row of a group; a group above ``block`` rows becomes several tiles.
 

@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mixlens.llm import huffman, jaccard_join, line_quality, mixing, packing, warc
+from mixlens.llm import huffman, jaccard_join, language_id, license_scan, line_quality, mixing, packing, vector_search, warc
 
 
 def line_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,3 +51,29 @@ def huffman_token_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def shingle_jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents grouped by links between texts whose five-word shingles overlap by 80 % or more."""
     return jaccard_join.similar_groups(spark.read.parquet(f"{data_dir}/documents.parquet"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document, from its text, its declared language and its source."""
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
+    found = language_id.identify(language_id.document_evidence(docs), language_id.train(docs))
+    return found.drop("row_key").withColumnRenamed("id", "doc_id")
+
+
+def page_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every web page, from its text, markup, address suffix and host."""
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
+    pages = spark.read.parquet(f"{data_dir}/pages.parquet")
+    found = language_id.identify(language_id.page_evidence(pages), language_id.train(docs))
+    return found.drop("row_key").withColumnRenamed("id", "page_id")
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest vectors of every 20th vector."""
+    return vector_search.search(spark.read.parquet(f"{data_dir}/embeddings.parquet"))
+
+
+def licence_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Paragraphs of documents that hold a licence notice, with the licence's family."""
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
+    return license_scan.scan(docs, license_scan.train(docs))
