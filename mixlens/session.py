@@ -32,18 +32,15 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints.
 
     Jobs write staging data, stream checkpoints and their report tables below
-    it, so every executor sees the same files.  It must be set by the caller
-    (``spark.checkpoint.dir`` or ``SparkContext.setCheckpointDir``).
+    it, so every executor sees the same files.  It is ``spark.checkpoint.dir``
+    or the folder set with ``SparkContext.setCheckpointDir``; without either,
+    a folder in the warehouse, which all executors share as well.
     """
     root = spark.sparkContext.getCheckpointDir()
     if root:
         # getCheckpointDir returns a per-application subfolder; its parent is the configured root.
         return root.rstrip("/").rsplit("/", 1)[0]
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder shared by all executors"
-        )
+    root = spark.conf.get("spark.checkpoint.dir", None) or f"{spark.conf.get('spark.sql.warehouse.dir')}/checkpoints"
     spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
