@@ -97,24 +97,23 @@ def tie(ids: np.ndarray, sizes: np.ndarray, bits: list[bytes], percent: int, con
     return edges
 
 
-def in_blocks(rows: DataFrame, group: str, node: str, block: int, banded: bool, percent: int) -> DataFrame:
+def in_blocks(rows: DataFrame, group: str, node: str, block: int, percent: int) -> DataFrame:
     """``tile`` for each row of a group; a group above ``block`` rows becomes several tiles.
 
     Any two rows of a group whose sizes are near enough meet in a tile.
     """
-    counts = rows.groupBy(group).agg(F.count("*").alias("n_rows"))
-    large = materialize(counts.where(F.col("n_rows") > block).withColumnRenamed(group, "large"), "large-groups")
-    rows = rows.join(large, F.col(group) == F.col("large"), "left").drop("large")
-    if banded:  # near sizes lie in one band or in neighbours
-        band = F.floor(F.log("n_shingles") / math.log(100 / percent))
-        bands = F.when(F.col("n_rows").isNull(), F.array(F.lit(0).cast("long"))).otherwise(F.array(band, band + 1))
-        rows = rows.withColumn("band", F.explode(bands))
-    else:
-        rows = rows.withColumn("band", F.lit(0))
+    large = materialize(rows.groupBy(group).count().where(F.col("count") > block).select(F.col(group).alias("large")), "large-groups")
+    band = F.floor(F.log("n_shingles") / math.log(100 / percent))
+    # Near sizes lie in one band or in neighbours.
+    bands = F.when(F.col("large").isNull(), F.array(F.lit(0).cast("long"))).otherwise(F.array(band, band + 1))
+    rows = rows.join(large, F.col(group) == F.col("large"), "left").withColumn("band", F.explode(bands)).drop("large")
+    crowded = rows.groupBy(F.col(group).alias("crowd"), F.col("band").alias("crowd_band")).agg(F.count("*").alias("n_rows"))
+    crowded = materialize(crowded.where(F.col("n_rows") > block), "crowded-bands")
+    rows = rows.join(crowded, (F.col(group) == F.col("crowd")) & (F.col("band") == F.col("crowd_band")), "left")
     blocks = F.coalesce(F.ceil(F.col("n_rows") / block), F.lit(1)).cast("int")
     own = F.pmod(F.xxhash64(node), blocks).cast("int")
     rows = rows.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
-    return rows.withColumn("tile", F.xxhash64(group, "band", F.least("own", "other"), F.greatest("own", "other"))).drop("n_rows", "band", "own", "other")
+    return rows.select("*", F.xxhash64(group, "band", F.least("own", "other"), F.greatest("own", "other")).alias("tile"))
 
 
 def candidates(sets: DataFrame, percent: int, common: int, block: int) -> DataFrame:
@@ -139,7 +138,7 @@ def candidates(sets: DataFrame, percent: int, common: int, block: int) -> DataFr
         .select("tile", F.explode("members").alias("class_id"))
     )
     frequent = meeting.where(F.col("n_sets") > common).join(quoting, "class_id", "left_semi").select("anchor", "class_id", "n_shingles")
-    frequent = in_blocks(frequent, "anchor", "class_id", block, True, percent).select("tile", "class_id")
+    frequent = in_blocks(frequent, "anchor", "class_id", block, percent).select("tile", "class_id")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found: list[tuple[int, int]] = []
@@ -170,7 +169,7 @@ def confirmed(docs: DataFrame, clusters: DataFrame, percent: int, block: int) ->
             overlap = lambda i, j: len(np.intersect1d(sets[i], sets[j], assume_unique=True))
             yield edge_batch(tie(rows.column("class_id").to_numpy(), np.array([len(s) for s in sets]), [bitmap(s) for s in sets], percent, overlap))
 
-    tiles = in_blocks(clusters, "cluster", "class_id", block, False, percent).select("tile", "class_id")
+    tiles = in_blocks(clusters, "cluster", "class_id", block, percent).select("tile", "class_id")
     texts = docs.select("doc_id", "text").join(tiles, F.col("doc_id") == F.col("class_id")).select("tile", "class_id", "text")
     return texts.repartition("tile").sortWithinPartitions("tile").mapInArrow(settle, "a long, b long")
 
@@ -187,7 +186,8 @@ def similar_groups(docs: DataFrame, percent: int = 80, common: int = 1000, block
     sets = materialize(first, "distinct-sets")
     clusters = components(candidates(sets, percent, common, block))
     roots = clusters.select(F.col("root").alias("class_id"), F.col("root").alias("cluster")).distinct()
-    clusters = materialize(clusters.select(F.col("node").alias("class_id"), F.col("root").alias("cluster")).union(roots), "candidate-clusters")
+    clusters = clusters.select(F.col("node").alias("class_id"), F.col("root").alias("cluster")).union(roots)
+    clusters = materialize(clusters.join(sets.select("class_id", "n_shingles"), "class_id"), "candidate-clusters")
     groups = components(confirmed(docs, clusters, percent, block))
     return members.join(groups, F.col("class_id") == F.col("node"), "left").select(
         "doc_id", "n_shingles", F.coalesce("root", "class_id").alias("component_id"), "class_id"

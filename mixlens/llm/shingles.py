@@ -68,8 +68,8 @@ class Shingler:
 
 
 def bitmap(hashes: np.ndarray) -> bytes:
-    """One bit per hash; the width is a power of two of at least twice as many bits."""
-    width = max(64, 1 << int(2 * len(hashes) - 1).bit_length()) if len(hashes) else 64
+    """One bit per hash; the width is a power of two of at least eight times as many bits."""
+    width = max(64, 1 << int(8 * len(hashes) - 1).bit_length()) if len(hashes) else 64
     bits = np.zeros(width, bool)
     bits[(hashes & np.uint64(width - 1)).astype(np.int64)] = True
     return np.packbits(bits).tobytes()

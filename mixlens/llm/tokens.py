@@ -22,7 +22,7 @@ _RUN = re.compile(r"\s \s|\s \Z")
 class TokenCoder(dict):
     """Maps a piece of text to its ids, as little-endian bytes of ``dtype``.
 
-    ``memo`` bounds the number of remembered pieces; the ids are the same with any bound.
+    ``memo`` bounds the remembered pieces, but for those of one call; the ids are the same with any bound.
     """
 
     def __init__(self, path: str, end_id: int | None = None, memo: int = 1_000_000):
@@ -53,11 +53,10 @@ class TokenCoder(dict):
         A word and the stops after it never share a token, so ``word``, ``word,`` and ``word.``
         cost one encoding.
         """
-        room = self.memo - len(self)
-        if self.bar is None or room <= 0:
+        if self.bar is None:
             return
         stems = {piece: stem for piece in new if (stem := piece.rstrip(",.")) != piece and stem.isalpha() and max(stem) < "\u0100"}
-        plain = [p for p in (new - stems.keys()) | {s for s in stems.values() if s not in self} if "<" not in p][:room]
+        plain = [p for p in (new - stems.keys()) | {s for s in stems.values() if s not in self} if "<" not in p]
         for i in range(0, len(plain), 5000):
             some = plain[i : i + 5000]
             ids = self._ids(" " + f"{self.bar} ".join(some))
@@ -66,7 +65,7 @@ class TokenCoder(dict):
             starts, ends = [0, *(cuts + self.dtype.itemsize).tolist()], [*cuts.tolist(), len(data)]
             self.update(zip(some, map(data.__getitem__, map(slice, starts, ends)), strict=True))
         stops: dict[str, bytes] = {}
-        for piece, stem in list(stems.items())[: max(0, self.memo - len(self))]:
+        for piece, stem in stems.items():
             stop = piece[len(stem) :]
             if stop not in stops:
                 stops[stop] = self.whole(stop)
@@ -75,6 +74,8 @@ class TokenCoder(dict):
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text, with the end id if there is one; a null text counts as empty."""
         cut = [None if text and _RUN.search(text) else (text or "").split(" ") for text in texts]
+        if len(self) > self.memo:  # common pieces are soon learnt again
+            self.clear()
         new: set[str] = set()
         for pieces in cut:
             if pieces:
