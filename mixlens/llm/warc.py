@@ -3,7 +3,7 @@
 Every record is a gzip member of its own; the reader also takes plain records.  Where a member or
 record fails its checks, the reader searches for the next valid member or version line, goes on
 from there, and returns the bytes in between as a gap.  Files are read in byte ranges: a range
-owns the records and gaps that begin in it, so large archives are read in parallel.
+owns the records that begin in it and the gaps behind them, so large archives are read in parallel.
 
 Pages with equal payloads of ``min_revisit`` bytes or more are stored once, under the smallest
 page id; the others point to it.  A null payload is empty.  Rows without an id, and repeated ids
@@ -138,17 +138,20 @@ class Archive:
         return end, None
 
     def rows(self, start: int, end: int) -> Iterator[dict]:
-        """Records and gaps that begin in the range; a gap that begins earlier belongs to the range before."""
+        """The records that begin in the range, and the gaps behind them; a gap belongs to the record before it."""
         place, found = (0, self.record(0)) if start == 0 else self.search(start, end)
-        while place < min(end, self.size):
+        if start and found is None:
+            return
+        while place < self.size:
             if found is None:
                 there, found = self.search(place + 1, self.size)
                 yield {"kind": "gap", "offset": place, "length": there - place}
                 place = there
-            else:
-                yield found[0]
-                place = found[1]
-                found = self.record(place) if place < min(end, self.size) else None
+            if place >= end or found is None:
+                return
+            yield found[0]
+            place = found[1]
+            found = self.record(place)
 
 
 def parse(data: bytes) -> dict | None:
