@@ -60,10 +60,13 @@ def month_keys(first: str, last: str) -> list[str]:
 
 
 def in_window(ts: str | Column, start, end) -> Column:
-    """``start <= ts < end`` with the bounds as timestamp literals (pushable)."""
+    """``start <= ts < end`` with the bounds as zone-less timestamp literals (pushable).
+
+    The bounds are made from text, so they don't depend on the time zone of the machine.
+    """
     column = F.col(ts) if isinstance(ts, str) else ts
-    lower = F.lit(dt.datetime.combine(as_date(start), dt.time())).cast("timestamp_ntz")
-    upper = F.lit(dt.datetime.combine(as_date(end), dt.time())).cast("timestamp_ntz")
+    lower = F.lit(as_date(start).isoformat()).cast("timestamp_ntz")
+    upper = F.lit(as_date(end).isoformat()).cast("timestamp_ntz")
     return (column >= lower) & (column < upper)
 
 

@@ -53,8 +53,11 @@ def _window_sums(scope: Column) -> list:
 
 
 def users_with_all(rows: DataFrame, codes, code: str = "code") -> DataFrame:
-    """Users with at least one row of every listed code; other codes are allowed."""
-    wanted = [F.lit(c).cast(CODE) for c in parse_codes(codes)]
+    """Users with at least one row of every listed code; other codes are allowed.
+
+    Codes are compared as numbers, and a repeated code counts once.
+    """
+    wanted = [F.lit(c).cast(CODE) for c in sorted(set(parse_codes(codes)))]
     return (
         rows.where(F.col(code).isin(wanted) & F.col("user_key").isNotNull())
         .groupBy("user_key")

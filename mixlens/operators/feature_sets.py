@@ -87,12 +87,13 @@ def frequent_feature_sets(usage: DataFrame, min_support: float = 0.01) -> DataFr
     """
     sets = users_per_code_set(usage)
     total = sets.agg(F.sum("users")).scalar()
-    threshold = F.lit(min_support) * total.cast("double")
+    # Exact decimals: as doubles, 0.07 of 100 users is more than 7.
+    threshold = F.lit(str(min_support)).cast("decimal(12,10)") * total.cast("decimal(20,0)")
     frequent_codes = (
         sets.select(F.explode("codes").alias("code"), "users")
         .groupBy("code")
         .agg(F.sum("users").alias("n"))
-        .where(F.col("n").cast("double") >= threshold)
+        .where(F.col("n") >= threshold)
         .select("code")
     )
     reduced = (
@@ -107,7 +108,7 @@ def frequent_feature_sets(usage: DataFrame, min_support: float = 0.01) -> DataFr
         reduced.select(F.explode(_subsets_up_to_three(F.col("kept"))).alias("itemset"), "users")
         .groupBy("itemset")
         .agg(F.sum("users").cast("long").alias("support_users"))
-        .where(F.col("support_users").cast("double") >= threshold)
+        .where(F.col("support_users") >= threshold)
     )
     return counted.select(
         join_codes(F.array_sort("itemset")).alias("itemset"),

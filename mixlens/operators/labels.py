@@ -8,20 +8,13 @@ combination text, parts of longer codes included, in ascending code order.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# The replacement mode folds over the whole catalog for every combination, so
-# the catalog is read into the plan; it is a dimension of feature names and
-# must stay below this many rows.
-MAX_CATALOG_ROWS = 10_000
 
-
-def substring_names(combination: Column, catalog: DataFrame) -> Column:
-    rows = catalog.select("code", "label").orderBy("code").limit(MAX_CATALOG_ROWS + 1).collect()
-    if len(rows) > MAX_CATALOG_ROWS:
-        raise ValueError(f"feature catalog exceeds {MAX_CATALOG_ROWS} rows")
-    names = combination
-    for row in rows:
-        names = F.replace(names, F.lit(f"{row['code']:.2f}"), F.lit(row["label"]))
-    return names
+def with_substring_names(rows: DataFrame, catalog: DataFrame, name: str) -> DataFrame:
+    """Fold the catalog over each combination's text; the catalog stays in the plan as one sorted array."""
+    entry = F.struct(F.col("code").cast("decimal(16,2)").alias("code"), F.col("label").alias("label"))
+    entries = catalog.agg(F.array_sort(F.collect_list(entry)).alias("entries")).scalar()
+    names = F.aggregate("_entries", F.col("combination"), lambda text, e: F.replace(text, e.code.cast("string"), e.label))
+    return rows.withColumn("_entries", entries).withColumn(name, names).drop("_entries")

@@ -25,7 +25,7 @@ from mixlens.functions.periods import as_date, in_window, month_key, month_windo
 from mixlens.functions.taxonomy import LEDGER_CHECK_RULES
 from mixlens.operators import audits, cohorts, feature_sets, history, sketches
 from mixlens.operators.combinations import PERIOD, combination_totals
-from mixlens.operators.labels import substring_names
+from mixlens.operators.labels import with_substring_names
 from mixlens.operators.ordering import global_positions
 from mixlens.operators.population import classify_features, code_ledger, known_user_rows
 from mixlens.operators.scoring import competition_rank, competition_ranks, shares
@@ -79,10 +79,11 @@ def _all_month_usage(tables: Tables) -> DataFrame:
 
 
 def _user_months(tables: Tables, first=None, last=None) -> DataFrame:
-    umc = history.user_month_combinations(_all_month_usage(tables))
-    if first is not None:
-        umc = umc.where(F.col("month_key").between(first, last))
-    return umc
+    if first is None:
+        return history.user_month_combinations(_all_month_usage(tables))
+    # The months' dates reach the scans, so other months are not read.
+    usage = report_usage(tables, month_window(first)[0], month_window(last)[1], grain="month")
+    return history.user_month_combinations(usage)
 
 
 # ---------------------------------------------------------------- the report
@@ -120,11 +121,8 @@ def label_combinations_substring(spark: SparkSession, data_dir: str, start=JANUA
     """Combinations labelled by literal text replacement of every catalog code, in code order."""
     tables = _tables(spark, data_dir)
     totals = _totals(tables, start, end)
-    return totals.select(
-        month_key(PERIOD).alias("month_key"),
-        "combination",
-        substring_names(F.col("combination"), tables.catalog).alias("combination_names_substring"),
-    )
+    rows = totals.select(month_key(PERIOD).alias("month_key"), "combination")
+    return with_substring_names(rows, tables.catalog, "combination_names_substring")
 
 
 def combination_feature_metrics(spark: SparkSession, data_dir: str, start=JANUARY[0], end=JANUARY[1]) -> DataFrame:
@@ -347,7 +345,9 @@ def feature_deviations(spark: SparkSession, data_dir: str, start=JANUARY[0], end
     users = count("user_count")
 
     def dev(value, base):
-        return ratio(value - base, base).cast("double")
+        # Decimals hold the means exactly enough, but a quotient of them would be cut to a few places.
+        value, base = value.cast("double"), base.cast("double")
+        return (value - base) / F.nullif(base, F.lit(0.0))
 
     balance_f = ratio(money("balance_sum"), count("balance_count"))
     balance_c = ratio(money("c_balance_sum"), count("c_balance_count"))
@@ -362,7 +362,7 @@ def feature_deviations(spark: SparkSession, data_dir: str, start=JANUARY[0], end
         dev(balance_f, balance_c).alias("balance_dev"),
         dev(volume_f, volume_c).alias("volume_per_user_dev"),
         dev(tx_f, tx_c).alias("tx_per_user_dev"),
-        ratio(ticket_c - ticket_f, ticket_f).cast("double").alias("ticket_dev"),
+        dev(ticket_c, ticket_f).alias("ticket_dev"),
     )
 
 
@@ -412,15 +412,20 @@ def cohort_totals(spark: SparkSession, data_dir: str, codes: str = "1.00/2.12")
     """Totals of all January 2024 report rows of the users who used every listed code."""
     tables = _tables(spark, data_dir)
     members = cohorts.users_with_all(report_usage(tables, *JANUARY), codes)
-    rows = _january_rows(tables).join(members, "user_key", "left_semi")
-    return cohorts.cohort_totals(rows)
+    rows = classify_features(tables.ledger, tables.external, tables.requests, *JANUARY).where("code is not null")
+    # One row per user meets the members, so a user with very many rows is no burden to the join.
+    per_user = rows.groupBy("user_key").agg(
+        F.count(F.lit(1)).alias("tx"), F.sum("amount").alias("net"), F.sum(F.abs("amount")).alias("abs")
+    )
+    return cohorts.member_totals(per_user.join(members, "user_key", "left_semi"), F.lit(True))
 
 
 def daily_feature_users(spark: SparkSession, data_dir: str, start=JANUARY[0], end=JANUARY[1]) -> DataFrame:
     """Distinct users and rows per day and code."""
-    rows = _january_rows(_tables(spark, data_dir), start, end)
+    tables = _tables(spark, data_dir)
+    rows = classify_features(tables.ledger, tables.external, tables.requests, start, end)
     per_user = rows.groupBy(F.to_date("created_at").alias("day"), "code", "user_key").agg(F.count(F.lit(1)).alias("n"))
-    return per_user.groupBy("day", "code").agg(
+    return known_user_rows(per_user, tables.users).groupBy("day", "code").agg(
         F.count(F.lit(1)).cast("long").alias("user_count"), F.sum("n").cast("long").alias("tx_count")
     )
 
@@ -741,3 +746,31 @@ def streaming_late_row_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     feed = streams.feed_stream(spark, f"{data_dir}/ledger_entries.parquet", f"{data_dir}/external_entries.parquet")
     streams.stream_late_rows(spark, feed, folders)
     return spark.read.parquet(folders.output)
+
+
+def monthly_combination_report(spark: SparkSession, data_dir: str, first: str = "202309", last: str = "202401") -> DataFrame:
+    """The combination report of every month from ``first`` to ``last``, side by side."""
+    window = month_window(first)[0], month_window(last)[1]
+    return full_report(_tables(spark, data_dir), *window).select(*REPORT_SUMMARY)
+
+
+def feature_churn(spark: SparkSession, data_dir: str, first: str = "202309", last: str = "202312") -> DataFrame:
+    """Users of each feature in a month, and those of them who don't use it in the next month."""
+    start, end = month_window(first)[0], month_window(last)[1]
+    after = month_window(end.strftime("%Y%m"))[1]
+    used = report_usage(_tables(spark, data_dir), start, after, grain="month").select("period_start", "code", "user_key")
+    # A use marks its own month, and is the "next month" of the one before.
+    marks = F.array(
+        F.struct(F.col("period_start").alias("month"), F.lit(1).alias("now"), F.lit(0).alias("later")),
+        F.struct(F.add_months("period_start", -1).alias("month"), F.lit(0).alias("now"), F.lit(1).alias("later")),
+    )
+    per_user = (
+        used.select("code", "user_key", F.explode(marks).alias("mark"))
+        .groupBy(F.col("mark.month").alias("month"), "code", "user_key")
+        .agg(F.max("mark.now").alias("now"), F.max("mark.later").alias("later"))
+        .where((F.col("now") == 1) & (F.col("month") < F.lit(end.isoformat()).cast("date")))
+    )
+    churned = F.sum(1 - F.col("later")).cast("long")
+    return per_user.groupBy(month_key("month").alias("month_key"), "code").agg(
+        F.count("*").alias("user_count"), churned.alias("churned_users"), (churned / F.count("*")).alias("churn_rate")
+    )
