@@ -11,7 +11,7 @@ import uuid
 
 from pyarrow import NativeFile
 from pyarrow import fs
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from mixlens.session import shared_path
 
@@ -33,3 +33,11 @@ def open_file(uri: str) -> NativeFile:
     """A file opened for reading at any place."""
     system, path = fs.FileSystem.from_uri(uri)
     return system.open_input_file(path)
+
+
+def spread(places: DataFrame) -> DataFrame:
+    """Rows that name files or parts of files, in about as many tasks as rows.
+
+    The rows are short but each is much work, so Spark must not put them together by their size.
+    """
+    return places.repartition(max(1, min(places.count(), 10_000)), *places.columns)

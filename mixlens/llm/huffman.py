@@ -19,7 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from mixlens.llm.files import create, new_folder, open_file
+from mixlens.llm.files import create, new_folder, open_file, spread
 from mixlens.llm.tokens import checksum, coder, encoded
 from mixlens.sources.sinks import materialize
 
@@ -206,8 +206,4 @@ def read_documents(files: DataFrame, with_ids: bool = False) -> DataFrame:
                         names=["doc_id", "start", "n_tokens", "ids_crc32", "ids"],
                     )
 
-    return (
-        files.select("path", "start")
-        .repartition("path")
-        .mapInArrow(read, "doc_id long, start long, n_tokens long, ids_crc32 long, ids array<long>")
-    )
+    return spread(files.select("path", "start")).mapInArrow(read, "doc_id long, start long, n_tokens long, ids_crc32 long, ids array<long>")

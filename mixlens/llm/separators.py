@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from mixlens.llm.files import open_file
+from mixlens.llm.files import open_file, spread
 from mixlens.sources.sinks import materialize
 
 
@@ -50,13 +50,8 @@ def count_tokens(files: DataFrame, end_id: int, id_bytes: int = 2, block_bytes:
                 )
 
     starts = F.explode(F.sequence(F.lit(0), F.col("bytes") - 1, F.lit(block_bytes // id_bytes * id_bytes)))
-    blocks = materialize(
-        files.where("bytes > 0")
-        .select("path", starts.alias("first_byte"))
-        .repartition("path", "first_byte")
-        .mapInArrow(scan, "path string, start long, ends long, tail long, lengths array<long>"),
-        "token-blocks",
-    )
+    ranges = spread(files.where("bytes > 0").select("path", starts.alias("first_byte")))
+    blocks = materialize(ranges.mapInArrow(scan, "path string, start long, ends long, tail long, lengths array<long>"), "token-blocks")
     earlier = Window.partitionBy("path").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
     # What is open at a block's begin: all tails since the last block that holds an end id, its own included.
     running = F.sum("tail").over(earlier)

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mixlens.llm.files import create, new_folder, open_file
+from mixlens.llm.files import create, new_folder, open_file, spread
 from mixlens.sources.sinks import materialize
 
 CHUNK = 1 << 18
@@ -51,7 +51,7 @@ def record(page_id: int | None, url: str | None, payload: bytes, digest: str, fi
 
 def write_archives(pages: DataFrame, min_revisit: int = 100, date: str = "2024-01-01T00:00:00Z", level: int = 1) -> DataFrame:
     """Write one archive per task and return the table of files: ``path`` and ``bytes``."""
-    payload = F.coalesce(F.encode("html", "UTF-8"), F.lit(b""))
+    payload = F.coalesce(F.col("html").cast("binary"), F.lit(b""))  # strings are UTF-8 already
     digests = pages.select("page_id", F.sha2(payload, 256).alias("digest"), F.octet_length(payload).alias("size"))
     repeated = materialize(
         digests.where(F.col("size") >= min_revisit)
@@ -221,4 +221,4 @@ def read_archives(files: DataFrame, payloads: bool = True, range_bytes: int = 32
 
     starts = files.select("path", F.explode(F.sequence(F.lit(0), F.greatest(F.col("bytes") - 1, F.lit(0)), F.lit(range_bytes))).alias("start"))
     types = "path string, offset long, length long, kind string, page_id long, url string, payload_bytes long, payload_digest string, refers_to long, payload binary"
-    return starts.repartition("path", "start").mapInArrow(read, types)
+    return spread(starts).mapInArrow(read, types)
