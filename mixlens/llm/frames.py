@@ -21,6 +21,12 @@ def words(text: Column) -> Column:
     return F.array_remove(F.split(F.coalesce(text, F.lit("")), GAP), "")
 
 
+def count_words(text: Column) -> Column:
+    """The number of words, without making an array of them: each word and the gaps around it become one letter."""
+    marks = F.regexp_replace(F.coalesce(text, F.lit("")), r"[ \t-\r]*+[^ \t-\r]++[ \t-\r]*+", "x")
+    return F.length(F.regexp_replace(marks, GAP, "")).cast("long")  # gaps alone are left of a text without words
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)``, with ``value`` computed once however often ``body`` names it."""
     return F.get(F.transform(F.array(value), body), F.lit(0))

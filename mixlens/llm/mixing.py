@@ -26,7 +26,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from mixlens.llm.frames import with_key, words
+from mixlens.llm.frames import count_words, with_key, words
 from mixlens.sources.sinks import materialize
 
 USED = ("doc_id", "text", "source")
@@ -85,7 +85,7 @@ def plan_mix(
     spark = docs.sparkSession
     rows = materialize(
         with_key(docs.select(*USED), *USED).select(
-            "row_key", "doc.doc_id", "doc.source", F.size(words(F.col("doc.text"))).cast("long").alias("size")
+            "row_key", "doc.doc_id", "doc.source", count_words(F.col("doc.text")).alias("size")
         ),
         "document-sizes",
     )

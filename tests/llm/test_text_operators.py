@@ -55,6 +55,8 @@ def test_line_quality_counts_and_boilerplate(spark, docs):
 def test_targets_are_met_and_shared_out(docs):
     assert mixing.share_out([10, 100, 100], [5, 1, 1], 3) == [30.0, 90.0, 90.0]
     rows = mixing.plan_mix(docs, block_words=200, shard_blocks=5).collect()
+    words = [len(re.findall(r"[^\x20\x09-\x0D]+", r["text"] or "")) for r in docs.collect()]
+    assert sorted(r["size"] for r in rows) == sorted(words)
     taken = Counter()
     for r in rows:
         words = sum(d["words"] for d in r["draws"])
