@@ -116,8 +116,11 @@ def in_blocks(rows: DataFrame, group: str, node: str, block: int, percent: int)
     return rows.select("*", F.xxhash64(group, "band", F.least("own", "other"), F.greatest("own", "other")).alias("tile"))
 
 
-def candidates(sets: DataFrame, percent: int, common: int, block: int) -> DataFrame:
-    """Edges between sets whose bitmaps allow the similarity."""
+def candidates(sets: DataFrame, bitmaps: DataFrame, percent: int, common: int, block: int) -> DataFrame:
+    """Edges between sets whose bitmaps allow the similarity.
+
+    The bitmaps are most of a set's bytes, so they stay in a table of their own until sets meet.
+    """
     anchored = sets.select("class_id", "n_shingles", F.size("anchors").alias("n_anchors"), F.explode("anchors").alias("anchor"))
     shared = anchored.groupBy("anchor").agg(F.count("*").alias("n_sets")).where("n_sets > 1")
     meeting = materialize(anchored.join(shared, "anchor"), "shared-anchors")
@@ -150,7 +153,7 @@ def candidates(sets: DataFrame, percent: int, common: int, block: int) -> DataFr
                 found = []
         yield edge_batch(found)
 
-    tiles = rare.union(frequent).join(sets.select("class_id", "n_shingles", "bits"), "class_id")
+    tiles = rare.union(frequent).join(bitmaps.where("n_shingles > 0").select(F.col("doc_id").alias("class_id"), "n_shingles", "bits"), "class_id")
     return tiles.repartition("tile").sortWithinPartitions("tile").mapInArrow(compare, "a long, b long")
 
 
@@ -182,9 +185,9 @@ def similar_groups(docs: DataFrame, percent: int = 80, common: int = 1000, block
     copies = materialize(classes.where("copies > 1").drop("copies"), "equal-sets")
     member = rows.join(copies, key, "left").withColumn("class_id", class_of(F.col("class_id")))
     members = materialize(member.select("doc_id", "n_shingles", "class_id"), "set-classes")
-    first = member.where("n_shingles > 0 and doc_id = class_id").select("class_id", "n_shingles", "anchors", "bits").dropDuplicates(["class_id"])
+    first = member.where("n_shingles > 0 and doc_id = class_id").select("class_id", "n_shingles", "anchors").dropDuplicates(["class_id"])
     sets = materialize(first, "distinct-sets")
-    clusters = components(candidates(sets, percent, common, block))
+    clusters = components(candidates(sets, rows, percent, common, block))
     roots = clusters.select(F.col("root").alias("class_id"), F.col("root").alias("cluster")).distinct()
     clusters = clusters.select(F.col("node").alias("class_id"), F.col("root").alias("cluster")).union(roots)
     clusters = materialize(clusters.join(sets.select("class_id", "n_shingles"), "class_id"), "candidate-clusters")
