@@ -23,9 +23,10 @@ class TokenCoder(dict):
     """Maps a piece of text to its ids, as little-endian bytes of ``dtype``.
 
     ``memo`` bounds the remembered pieces, but for those of one call; the ids are the same with any bound.
+    When half of it is full, the pieces become the older half, and those of them that occur again are taken back.
     """
 
-    def __init__(self, path: str, end_id: int | None = None, memo: int = 1_000_000):
+    def __init__(self, path: str, end_id: int | None = None, memo: int = 1_500_000):
         from tokenizers import Tokenizer
 
         super().__init__()
@@ -34,6 +35,7 @@ class TokenCoder(dict):
         self.dtype = np.dtype("<u2") if self.size <= 1 << 16 else np.dtype("<u4")
         self.end = b"" if end_id is None else self.dtype.type(end_id).tobytes()
         self.memo = memo
+        self.older: dict[str, bytes] = {}
         # A special token is never merged with its neighbours, so it can stand between pieces.
         special = [t for t in self.tokenizer.get_added_tokens_decoder().items() if t[1].special and not t[1].normalized]
         self.bar_id, self.bar = (special[-1][0], special[-1][1].content) if special else (None, None)
@@ -74,13 +76,17 @@ class TokenCoder(dict):
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text, with the end id if there is one; a null text counts as empty."""
         cut = [None if text and _RUN.search(text) else (text or "").split(" ") for text in texts]
-        if len(self) > self.memo:  # common pieces are soon learnt again
+        if len(self) > self.memo // 2:
+            self.older = dict(self)
             self.clear()
         new: set[str] = set()
         for pieces in cut:
             if pieces:
                 new.update(pieces[1:])
-        self.learn({p for p in new if p not in self})
+        new -= self.keys()
+        known = new & self.older.keys()
+        self.update(zip(known, map(self.older.__getitem__, known), strict=True))
+        self.learn(new - known)
         get = self.__getitem__
         return [
             (self.whole(text) if pieces is None else (self.whole(pieces[0]) if pieces[0] else b"") + b"".join(map(get, pieces[1:]))) + self.end
