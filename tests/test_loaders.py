@@ -29,6 +29,16 @@ def test_external_memo_is_kept_exactly(spark, data_root, scratch):
     assert loaded.where("resulting_balance is not null or is_offline is not null").count() == 0
 
 
+def test_a_file_that_lacks_a_column_fails(spark, data_root, scratch):
+    rows = spark.read.parquet(os.path.join(data_root, "odd", "ledger_entries.parquet"))
+    source = f"{scratch}/two files"
+    rows.coalesce(1).write.parquet(source)
+    assert load_ledger_files(spark, source, f"{scratch}/whole").count() == rows.count()
+    rows.drop("amount").coalesce(1).write.mode("append").parquet(source)
+    with pytest.raises(SchemaMismatch, match="amount"):
+        load_ledger_files(spark, source, f"{scratch}/out")
+
+
 def test_wrong_schema_fails(spark, scratch):
     bad = f"{scratch}/bad"
     spark.createDataFrame([(1, "x")], "tx_id long, created_at string").write.parquet(bad)
