@@ -35,7 +35,7 @@ def _column_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for path in batch.column("path").to_pylist():
             scheme, _, rest = path.partition(":")
             # Hadoop writes file:/folder and s3a://bucket where Arrow expects file:///folder and s3://bucket.
-            uri = f"{scheme.replace('s3a', 's3')}://{quote(rest.removeprefix('//') if rest.startswith('//') else rest)}"
+            uri = f"{scheme.replace('s3a', 's3')}://{quote(rest.removeprefix('//'))}"
             system, name = fs.FileSystem.from_uri(uri)
             found.add(tuple(sorted(pq.read_schema(name, filesystem=system).names)))
     yield pa.RecordBatch.from_arrays([pa.array(list(found), pa.list_(pa.string()))], names=["columns"])
