@@ -1,8 +1,8 @@
 """Quality rules: text statistics, and lines that many documents of a host share.
 
-Lines are normalised and hashed together with their host.  A line that more than ``max_documents``
-different texts of the host hold is boilerplate: it is removed everywhere but in the document with
-the smallest id that has it.  A document that loses more than ``max_removed`` of its characters is
+Lines are normalised and hashed together with their host.  A line that more than ``max_share`` of the
+host's different texts hold, and more than ``min_documents`` of them, is boilerplate: it is removed
+everywhere but in the document with the smallest id that has it.  A document that loses more than ``max_removed`` of its characters is
 depleted and rejected.  Copies of one text count once, so copying alone makes no line frequent.
 
 Null and empty texts have no words and fail the base rules.  A null host is a host of its own.
@@ -62,6 +62,7 @@ def measure(docs: DataFrame) -> DataFrame:
     return split.select(
         "row_key",
         "doc_id",
+        F.xxhash64("source").alias("host"),
         F.xxhash64("text").alias("text_key"),
         F.size("tokens").cast("long").alias("n_words"),
         F.length(F.array_join("tokens", "")).cast("long").alias("word_chars"),
@@ -74,16 +75,21 @@ def measure(docs: DataFrame) -> DataFrame:
     )
 
 
-def judge(docs: DataFrame, max_documents: int = 20, max_removed: float = 0.5) -> DataFrame:
+def judge(docs: DataFrame, max_share: float = 0.05, min_documents: int = 5, max_removed: float = 0.5) -> DataFrame:
     """One row per document row: its statistics, ``base_failed``, ``kept`` and the line keys it loses."""
     stats = materialize(measure(docs).withColumn("row", F.monotonically_increasing_id()), "line-statistics")
-    lines = stats.select("row", "doc_id", "text_key", F.explode("lines").alias("line")).select(
-        "row", "doc_id", "text_key", "line.*"
+    # In smaller hosts, min_documents is the higher limit.
+    hosts = stats.groupBy("host").agg((max_share * F.count_distinct("text_key")).alias("most"))
+    hosts = materialize(hosts.where(F.col("most") > min_documents), "large-hosts")
+    lines = stats.select("row", "host", "doc_id", "text_key", F.explode("lines").alias("line")).select(
+        "row", "host", "doc_id", "text_key", "line.*"
     )
     frequent = materialize(
         lines.groupBy("key")
-        .agg(F.count_distinct("text_key").alias("documents"), F.min("doc_id").alias("keeper"))
-        .where(F.col("documents") > max_documents)
+        .agg(F.count_distinct("text_key").alias("documents"), F.min("doc_id").alias("keeper"), F.min("host").alias("host"))
+        .where(F.col("documents") > min_documents)
+        .join(hosts, "host", "left")
+        .where(F.col("most").isNull() | (F.col("documents") > F.col("most")))
         .select("key", "keeper"),
         "frequent-lines",
     )
@@ -111,9 +117,9 @@ def judge(docs: DataFrame, max_documents: int = 20, max_removed: float = 0.5) ->
     )
 
 
-def clean(docs: DataFrame, max_documents: int = 20, max_removed: float = 0.5) -> DataFrame:
+def clean(docs: DataFrame, **settings) -> DataFrame:
     """The documents that pass, without their frequent lines; ``n_chars`` follows the text."""
-    verdicts = materialize(judge(docs, max_documents, max_removed).where(~F.col("kept") | F.col("removed_lines").isNotNull()), "line-verdicts")
+    verdicts = materialize(judge(docs, **settings).where(~F.col("kept") | F.col("removed_lines").isNotNull()), "line-verdicts")
     keyed = with_key(docs, *USED)
     passed = keyed.join(verdicts.where(~F.col("kept")).select("row_key"), "row_key", "left_anti")
     cut = verdicts.where("kept").select("row_key", "removed_lines").dropDuplicates(["row_key"])

@@ -52,6 +52,19 @@ def test_line_quality_counts_and_boilerplate(spark, docs):
     assert sum("rights" in r["text"] for r in clean.collect()) == 1  # the first document keeps the line
 
 
+def hosted(spark, texts):
+    return spark.createDataFrame([(i, t, "en", "host", len(t), None, None) for i, t in enumerate(texts)], SCHEMA)
+
+
+def test_frequent_lines_are_a_share_of_the_host(spark):
+    rng = random.Random(5)
+    for n in (60, 600):  # one text in five holds the first line, one in twenty-five the second
+        texts = [prose(rng, 60) + "\nall rights reserved" * (i % 5 == 0) + "\nan ordinary line" * (i % 25 == 1) for i in range(n)]
+        found = [r["text"] for r in line_quality.clean(hosted(spark, texts)).collect()]
+        assert len(found) == n and sum("rights" in t for t in found) == 1
+        assert sum("ordinary" in t for t in found) == sum("ordinary" in t for t in texts)
+
+
 def test_targets_are_met_and_shared_out(docs):
     assert mixing.share_out([10, 100, 100], [5, 1, 1], 3) == [30.0, 90.0, 90.0]
     rows = mixing.plan_mix(docs, block_words=200, shard_blocks=5).collect()
