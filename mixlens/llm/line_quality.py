@@ -2,9 +2,12 @@
 
 Lines are normalised and hashed together with their host.  A line that more than ``max_share`` of the
 host's different texts hold, and more than ``min_documents`` of them, is boilerplate: it is removed
-everywhere but in the document with the smallest id that has it.  A document that loses more than ``max_removed`` of its characters is
+everywhere but in one document.  A document that loses more than ``max_removed`` of its characters is
 depleted and rejected.  Copies of one text count once, so copying alone makes no line frequent.
 
+The one document passes the base rules.  It is the one with the smallest id among those that are not
+mostly boilerplate.  If there are none, it is the smallest of all, which is then kept for that line.
+
 Null and empty texts have no words and fail the base rules.  A null host is a host of its own.
 Repeated rows get the same verdict.
 """
@@ -77,31 +80,51 @@ def measure(docs: DataFrame) -> DataFrame:
 
 def judge(docs: DataFrame, max_share: float = 0.05, min_documents: int = 5, max_removed: float = 0.5) -> DataFrame:
     """One row per document row: its statistics, ``base_failed``, ``kept`` and the line keys it loses."""
-    stats = materialize(measure(docs).withColumn("row", F.monotonically_increasing_id()), "line-statistics")
+    base_failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
+    chars = F.aggregate("lines", F.lit(0).cast("long"), lambda total, line: total + line.chars)
+    rows = measure(docs).withColumn("row", F.monotonically_increasing_id())
+    stats = materialize(rows.withColumn("base_failed", base_failed).withColumn("line_chars", chars), "line-statistics")
     # In smaller hosts, min_documents is the higher limit.
     hosts = stats.groupBy("host").agg((max_share * F.count_distinct("text_key")).alias("most"))
     hosts = materialize(hosts.where(F.col("most") > min_documents), "large-hosts")
-    lines = stats.select("row", "host", "doc_id", "text_key", F.explode("lines").alias("line")).select(
-        "row", "host", "doc_id", "text_key", "line.*"
-    )
+    lines = stats.select("row", "host", "text_key", F.explode("lines").alias("line")).select("row", "host", "text_key", "line.*")
     frequent = materialize(
         lines.groupBy("key")
-        .agg(F.count_distinct("text_key").alias("documents"), F.min("doc_id").alias("keeper"), F.min("host").alias("host"))
+        .agg(F.count_distinct("text_key").alias("documents"), F.min("host").alias("host"))
         .where(F.col("documents") > min_documents)
         .join(hosts, "host", "left")
         .where(F.col("most").isNull() | (F.col("documents") > F.col("most")))
-        .select("key", "keeper"),
+        .select("key"),
         "frequent-lines",
     )
+    found = lines.join(frequent, "key").groupBy("row").agg(F.collect_list(F.struct("key", "chars")).alias("shared"))
+    shared_chars = F.aggregate("shared", F.lit(0).cast("long"), lambda total, line: total + line.chars)
+    carriers = materialize(
+        found.join(stats.select("row", "row_key", "doc_id", "base_failed", "line_chars"), "row")
+        .withColumn("depleted", shared_chars > max_removed * F.col("line_chars")),
+        "shared-lines",
+    )
+    keepers = (
+        carriers.where("not base_failed")
+        .select(F.struct("depleted", F.col("doc_id").isNull(), "doc_id", "row_key").alias("keeper"), F.explode("shared.key").alias("key"))
+        .groupBy("key")
+        .agg(F.min("keeper").alias("keeper"))
+        .groupBy(F.col("keeper.row_key").alias("row_key"))
+        .agg(F.collect_set("key").alias("held"))
+    )
+    lost = F.filter("shared", lambda line: F.col("held").isNull() | ~F.array_contains("held", line.key))
     removed = (
-        lines.join(frequent, "key")
-        .where(~F.col("doc_id").eqNullSafe(F.col("keeper")))
-        .groupBy("row")
-        .agg(F.sum("chars").alias("removed_chars"), F.collect_set("key").alias("removed_lines"))
+        carriers.join(keepers, "row_key", "left")
+        .select("row", F.col("held").isNotNull().alias("holds"), lost.alias("lost"))
+        .where("size(lost) > 0")
+        .select(
+            "row",
+            "holds",
+            F.aggregate("lost", F.lit(0).cast("long"), lambda total, line: total + line.chars).alias("removed_chars"),
+            F.array_distinct("lost.key").alias("removed_lines"),
+        )
     )
-    chars = F.aggregate("lines", F.lit(0).cast("long"), lambda total, line: total + line.chars)
-    base_failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
-    depleted = F.coalesce(F.col("removed_chars") > max_removed * chars, F.lit(False))
+    depleted = F.coalesce(~F.col("holds") & (F.col("removed_chars") > max_removed * F.col("line_chars")), F.lit(False))
     return stats.join(removed, "row", "left").select(
         "doc_id",
         "n_words",
@@ -109,8 +132,8 @@ def judge(docs: DataFrame, max_share: float = 0.05, min_documents: int = 5, max_
         "n_symbols",
         "n_dup_lines",
         "n_repeat_words",
-        base_failed.alias("base_failed"),
-        (~base_failed & ~depleted).alias("kept"),
+        "base_failed",
+        (~F.col("base_failed") & ~depleted).alias("kept"),
         F.coalesce("removed_chars", F.lit(0)).cast("long").alias("removed_chars"),
         "row_key",
         "removed_lines",

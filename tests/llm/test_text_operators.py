@@ -65,6 +65,15 @@ def test_frequent_lines_are_a_share_of_the_host(spark):
         assert sum("ordinary" in t for t in found) == sum("ordinary" in t for t in texts)
 
 
+def test_a_frequent_line_survives_in_a_kept_document(spark):
+    rng = random.Random(6)
+    menu, passage = "home about contact", prose(rng, 100)
+    texts = [menu] + [prose(rng, 60) + "\n" + menu for _ in range(10)]  # the first is too short to be kept
+    texts += [prose(rng, 20) + "\n" + passage for _ in range(10)]  # each is mostly the same passage
+    found = [r["text"] for r in line_quality.clean(hosted(spark, texts)).collect()]
+    assert len(found) == 11 and sum(menu in t for t in found) == 1 and sum(passage in t for t in found) == 1
+
+
 def test_targets_are_met_and_shared_out(docs):
     assert mixing.share_out([10, 100, 100], [5, 1, 1], 3) == [30.0, 90.0, 90.0]
     rows = mixing.plan_mix(docs, block_words=200, shard_blocks=5).collect()
