@@ -52,8 +52,14 @@ def repeated_window_words(tokens: Column) -> Column:
 
 
 def line_key(source: Column, line: Column) -> Column:
-    """Hash of a host and a line, without regard to case, digits and the width of gaps."""
-    return F.xxhash64(source, F.trim(F.regexp_replace(F.lower(line), r"[\s\d]+", " ")))
+    """Hash of a host and a line, without regard to case and the width of gaps.
+
+    Numbers count as equal only in lines that are mostly letters, such as page counters; elsewhere they are data.
+    """
+    letters = F.length(F.regexp_replace(line, r"[^\p{L}]+", ""))
+    worded = line.rlike(r"\d") & (2 * letters > F.length(F.regexp_replace(line, r"\s+", "")))
+    text = F.when(worded, F.regexp_replace(F.lower(line), r"\d+", "0")).otherwise(F.lower(line))
+    return F.xxhash64(source, F.trim(F.regexp_replace(text, r"\s+", " ")))
 
 
 def measure(docs: DataFrame) -> DataFrame:

@@ -74,6 +74,14 @@ def test_a_frequent_line_survives_in_a_kept_document(spark):
     assert len(found) == 11 and sum(menu in t for t in found) == 1 and sum(passage in t for t in found) == 1
 
 
+def test_lines_of_figures_are_not_alike(spark):
+    rng = random.Random(7)
+    texts = [f"{prose(rng, 60)}\n{1900 + i} {i * i}\n{2000 + i}: {i}%\nPage {i} of 40" for i in range(40)]
+    found = [r["text"] for r in line_quality.clean(hosted(spark, texts)).collect()]
+    assert sum("Page" in t for t in found) == 1
+    assert all(sum(line in t.split("\n") for t in found) == 1 for text in texts for line in text.split("\n")[1:3])
+
+
 def test_targets_are_met_and_shared_out(docs):
     assert mixing.share_out([10, 100, 100], [5, 1, 1], 3) == [30.0, 90.0, 90.0]
     rows = mixing.plan_mix(docs, block_words=200, shard_blocks=5).collect()
