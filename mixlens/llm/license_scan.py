@@ -1,17 +1,18 @@
 """Licence notices in documents, found by a trained paragraph classifier.
 
 A paragraph is a line.  Its features are its words and pairs of words; a logistic regression with a sparse
-(L1) penalty gives a probability to each licence family and to ``none``.  The model is trained on the notices
-below, on parts of them, and on lines of the corpus.  A family is predicted only above a probability that
-no more than ``false_alarms`` of held-out corpus lines reach; the rest is unknown.  A prediction counts as
-confirmed if most of the words that mark licences in the paragraph also stand in a notice of its family.
+(L1) penalty gives a probability to each licence family and to ``none``.  The
+model is trained on the notices below, on parts of them, and on lines of the corpus.  A family is predicted only above a probability that no
+more than ``false_alarms`` of held-out corpus lines reach; the rest is unknown.  A prediction
+counts as confirmed if most of the words that mark licences in the paragraph also stand in a notice of its family.
 
-Only words that are rarer in the corpus than one in ``1 / rare`` lines are features, so a line without one
-of them has none, and is ``none`` by the model.  Such lines are left out before they are scored.
+Marks are the words of notices that fewer than one in ``1 / rare`` other lines hold, and a few words that always
+count.  Every feature holds one, so a line without marks is ``none`` by the model, and is left out before scoring.
 """
 
 from __future__ import annotations
 
+import re
 from functools import reduce
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -57,6 +58,17 @@ NOTICES = {
     ],
 }
 FAMILIES = ["none", *sorted(NOTICES)]
+# Every notice of a named family holds one of these, however common they are in a corpus.
+ALWAYS = ["hereby", "licence", "license", "licensed", "redistribution", "spdx"]
+NAMES = ["apache", "bsd", "cc", "commons", "eclipse", "gnu", "gpl", "mit", "mozilla", "mpl"]
+
+
+def spelled(text: str) -> list[str]:
+    """The words of a text, as ``terms`` finds them."""
+    return re.findall(r"[^\W_]+", text.lower())
+
+
+TRIPLES = sorted({" ".join(w[i : i + 3]) for texts in NOTICES.values() for w in map(spelled, texts) for i in range(len(w) - 2)})
 
 
 def terms(text: Column) -> Column:
@@ -70,6 +82,13 @@ def with_pairs(found: Column) -> Column:
     return F.concat(found, F.filter(pairs, lambda p: p.contains(" ")))
 
 
+def resembles_notice(found: Column) -> Column:
+    """Whether words share two runs of three with the notices, or speak of a licence and name one."""
+    runs = F.transform(F.slice(found, 1, F.greatest(F.size(found) - 2, F.lit(0))), lambda w, i: F.concat_ws(" ", w, F.get(found, i + 1), F.get(found, i + 2)))
+    names = F.arrays_overlap(found, F.array(*map(F.lit, ALWAYS))) & F.arrays_overlap(found, F.array(*map(F.lit, NAMES)))
+    return names | (F.size(F.array_intersect(runs, F.array(*map(F.lit, TRIPLES)))) > 1)
+
+
 def lines_of(docs: DataFrame) -> DataFrame:
     """Each line of each text, numbered from 0."""
     return docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "paragraph"))
@@ -94,8 +113,13 @@ def train(docs: DataFrame, sample: int = 20_000, rare: float = 0.001, false_alar
     spark = docs.sparkSession
     notices = spark.createDataFrame([(k, text) for k, texts in NOTICES.items() for text in texts], "family string, paragraph string")
     n_docs = max(1, docs.count())
-    chosen = docs.where(F.pmod(F.xxhash64("doc_id", "text"), F.lit(1_000_000)) < 1_000_000 * sample / 10 / n_docs)
-    corpus = materialize(lines_of(chosen).select("paragraph", terms(F.col("paragraph")).alias("words")).where("size(words) > 0"), "corpus-lines")
+
+    def some_lines(size: int) -> DataFrame:
+        """The words of about ``size`` lines."""
+        chosen = docs.where(F.pmod(F.xxhash64("doc_id", "text"), F.lit(1_000_000)) < 1_000_000 * size / 10 / n_docs)
+        return lines_of(chosen).select(terms(F.col("paragraph")).alias("words")).where(F.size("words") > 0)
+
+    corpus = materialize(some_lines(sample).where(~resembles_notice(F.col("words"))), "corpus-lines")
     n_lines = max(1, corpus.count())
     known = notices.select(F.explode(terms(F.col("paragraph"))).alias("word")).distinct()
     common = (
@@ -107,8 +131,8 @@ def train(docs: DataFrame, sample: int = 20_000, rare: float = 0.001, false_alar
     )
     # Words of the notices above: some hundred at most.
     marks = {r["word"] for r in known.join(common, "word", "left_anti").collect()}
-    usual = {"license", "licence", "licensed"}
-    words = sorted(marks | usual)
+    words = sorted(marks | set(ALWAYS))
+    has_mark = F.arrays_overlap("words", F.array(*map(F.lit, words)))
     grams = notices.select(F.explode(with_pairs(terms(F.col("paragraph")))).alias("term")).distinct().collect()
     vocabulary = sorted({r["term"] for r in grams if set(r["term"].split(" ")) & set(words)})
     counter = CountVectorizerModel.from_vocabulary(vocabulary, "terms", "features").setBinary(True)
@@ -118,9 +142,9 @@ def train(docs: DataFrame, sample: int = 20_000, rare: float = 0.001, false_alar
     parts = F.array(found, F.slice(found, F.lit(1), half), F.slice(found, half, half + 1))
     label = reduce(lambda c, k: c.when(F.col("family") == k, FAMILIES.index(k)), NOTICES, F.when(F.lit(False), 0)).cast("double")
     positive = notices.select(label.alias("label"), F.explode(parts).alias("words"))
-    unmarked = corpus.where(~F.arrays_overlap("words", F.array(*map(F.lit, words)))).select(F.lit(0.0).alias("label"), "words")
+    unmarked = corpus.where(~has_mark)
     fit_on = F.pmod(F.xxhash64("words"), F.lit(2)) == 0
-    rows = positive.union(unmarked.where(fit_on)).withColumn("terms", with_pairs(F.col("words")))
+    rows = positive.union(unmarked.where(fit_on).select(F.lit(0.0).alias("label"), "words")).withColumn("terms", with_pairs(F.col("words")))
     regression = LogisticRegression(family="multinomial", regParam=0.0005, elasticNetParam=1.0, maxIter=60)
     # The sample is bounded, so a few partitions are enough for the many short jobs of the fit.
     model = Pipeline(stages=[counter, regression]).fit(materialize(rows.select("label", "terms").coalesce(2), "licence-training"))
@@ -142,12 +166,12 @@ def scan(docs: DataFrame, model: LicenceModel) -> DataFrame:
     paragraphs = lines_of(marked).where(F.arrays_overlap(terms(F.col("paragraph")), marks))
     own = F.array_intersect(terms(F.col("paragraph")), marks)
     scored = model.score(paragraphs).withColumn("marks", own)
-    templates = {k: sorted({w for text in v for w in "".join(c if c.isalnum() else " " for c in text.lower()).split()}) for k, v in NOTICES.items()}
+    templates = {k: sorted({w for text in v for w in spelled(text)}) for k, v in NOTICES.items()}
     template = reduce(lambda c, k: c.when(F.col("family") == k, F.array(*map(F.lit, templates[k]))), templates, F.when(F.lit(False), F.array(F.lit(""))))
     overlap = F.size(F.array_intersect("marks", template)) / F.size("marks")
-    sure = F.col("probability") >= model.threshold
+    sure = F.col("probability") > model.threshold
     licence = F.array_contains(F.transform("marks", lambda w: w.rlike("^(licen[cs]e|spdx|copyright|redistribution)")), True)
-    return scored.where(sure | licence).select(
+    return scored.where(sure | licence | resembles_notice(terms(F.col("paragraph")))).select(
         "doc_id",
         "line",
         F.when(sure, F.col("family")).otherwise("unknown").alias("family"),

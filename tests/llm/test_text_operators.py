@@ -192,6 +192,16 @@ def test_licence_families_and_unknown(spark, data_root):
     assert {(r["doc_id"], r["line"], r["family"], r["confirmed"]) for r in found} == {(1, 1, "apache", True), (2, 0, "mit", True)}
 
 
+def test_frequent_notices_are_found(spark):
+    rng = random.Random(8)
+    bsd = "Redistribution and use in source and binary forms, with or without modification, are permitted provided that"
+    mit = "Permission is hereby granted, free of charge, to any person obtaining a copy"
+    texts = ["\n".join([prose(rng, 8) for _ in range(20)] + [bsd, mit] * (i % 2)) for i in range(400)]
+    model = license_scan.train(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    found = license_scan.scan(spark.createDataFrame([(0, f"{bsd}\n{mit}")], "doc_id long, text string"), model).collect()
+    assert {r["line"]: r["family"] for r in found} == {0: "bsd", 1: "mit"}
+
+
 def test_empty_tables(spark, docs):
     none = docs.where("doc_id < 0")
     for result in (line_quality.judge(none), mixing.plan_mix(none), jaccard_join.similar_groups(none), packing.pack(none, WORD_BPE)):
