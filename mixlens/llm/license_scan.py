@@ -1,9 +1,10 @@
 """Licence notices in documents, found by a trained paragraph classifier.
 
 A paragraph is a line.  Its features are its words and pairs of words; a logistic regression with a sparse
-(L1) penalty gives a probability to each licence family and to ``none``.  The
-model is trained on the notices below, on parts of them, and on lines of the corpus.  A family is predicted only above a probability that no
-more than ``false_alarms`` of held-out corpus lines reach; the rest is unknown.  A prediction
+(L1) penalty gives a probability to each licence family, to other licences (``unknown``) and to ``none``.  The
+model is trained on the notices below, on parts of them, and on lines of the corpus that are no notices.  Many
+of these hold words of notices, such as 'free of charge'.  A family is predicted only above a probability that no
+more than ``false_alarms`` of such lines reach, measured on lines held out; the rest is unknown.  A prediction
 counts as confirmed if most of the words that mark licences in the paragraph also stand in a notice of its family.
 
 Marks are the words of notices that fewer than one in ``1 / rare`` other lines hold, and a few words that always
@@ -56,8 +57,29 @@ NOTICES = {
         "SPDX-License-Identifier: MIT",
         "This software is licensed under the terms of the MIT license.",
     ],
+    "unknown": [
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+        "Released under the Mozilla Public License.",
+        "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0.",
+        "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby granted.",
+        "Distributed under the Boost Software License, Version 1.0.",
+        "Licensed under the Artistic License 2.0.",
+        "SPDX-License-Identifier: MPL-2.0",
+        "SPDX-License-Identifier: ISC",
+    ],
 }
 FAMILIES = ["none", *sorted(NOTICES)]
+# Lines that hold words of notices and are none; a corpus may have few of them.
+ORDINARY = [
+    "Researchers at MIT have published a new version of their work.",
+    "Admission is free of charge for any person under the age of 12.",
+    "The driver lost his licence and may not use the car.",
+    "The Apache people live in the southwest.",
+    "The House of Commons voted on the terms.",
+    "You can use the software on any computer.",
+    "The general public may copy the files.",
+    "The source of the river is governed by the following conditions.",
+]
 # Every notice of a named family holds one of these, however common they are in a corpus.
 ALWAYS = ["hereby", "licence", "license", "licensed", "redistribution", "spdx"]
 NAMES = ["apache", "bsd", "cc", "commons", "eclipse", "gnu", "gpl", "mit", "mozilla", "mpl"]
@@ -109,7 +131,7 @@ class LicenceModel:
 
 
 def train(docs: DataFrame, sample: int = 20_000, rare: float = 0.001, false_alarms: float = 0.0005) -> LicenceModel:
-    """Fit the classifier on the notices and on about ``sample`` lines of the corpus."""
+    """Fit the classifier on the notices, on about ``sample`` lines of the corpus, and on lines with marks among five times as many."""
     spark = docs.sparkSession
     notices = spark.createDataFrame([(k, text) for k, texts in NOTICES.items() for text in texts], "family string, paragraph string")
     n_docs = max(1, docs.count())
@@ -136,21 +158,23 @@ def train(docs: DataFrame, sample: int = 20_000, rare: float = 0.001, false_alar
     grams = notices.select(F.explode(with_pairs(terms(F.col("paragraph")))).alias("term")).distinct().collect()
     vocabulary = sorted({r["term"] for r in grams if set(r["term"].split(" ")) & set(words)})
     counter = CountVectorizerModel.from_vocabulary(vocabulary, "terms", "features").setBinary(True)
-    # Every notice, and each half of it, stands for its family; corpus lines without a mark stand for none.
+    # Every notice, and each half of it, stands for its family; other lines, with marks and without, stand for none.
     found = terms(F.col("paragraph"))
     half = F.ceil(F.size(found) / 2).cast("int")
     parts = F.array(found, F.slice(found, F.lit(1), half), F.slice(found, half, half + 1))
     label = reduce(lambda c, k: c.when(F.col("family") == k, FAMILIES.index(k)), NOTICES, F.when(F.lit(False), 0)).cast("double")
     positive = notices.select(label.alias("label"), F.explode(parts).alias("words"))
-    unmarked = corpus.where(~has_mark)
+    marked = materialize(some_lines(5 * sample).where(has_mark).where(~resembles_notice(F.col("words"))), "marked-lines")
     fit_on = F.pmod(F.xxhash64("words"), F.lit(2)) == 0
-    rows = positive.union(unmarked.where(fit_on).select(F.lit(0.0).alias("label"), "words")).withColumn("terms", with_pairs(F.col("words")))
+    ordinary = spark.createDataFrame([(spelled(text),) for text in ORDINARY], "words array<string>")
+    negative = corpus.where(~has_mark).where(fit_on).union(marked.where(fit_on)).union(ordinary)
+    rows = positive.union(negative.select(F.lit(0.0).alias("label"), "words")).withColumn("terms", with_pairs(F.col("words")))
     regression = LogisticRegression(family="multinomial", regParam=0.0005, elasticNetParam=1.0, maxIter=60)
     # The sample is bounded, so a few partitions are enough for the many short jobs of the fit.
     model = Pipeline(stages=[counter, regression]).fit(materialize(rows.select("label", "terms").coalesce(2), "licence-training"))
     fitted = LicenceModel(model, words, 0.5)
-    held_out = fitted.score(unmarked.where(~fit_on).select(F.array_join("words", " ").alias("paragraph")))
-    reached = held_out.agg(F.percentile_approx("probability", 1 - false_alarms)).first()[0]
+    held_out = fitted.score(marked.where(~fit_on).select(F.array_join("words", " ").alias("paragraph")))
+    reached = held_out.where("family != 'unknown'").agg(F.percentile_approx("probability", 1 - false_alarms)).first()[0]
     fitted.threshold = max(0.5, reached or 0.0)
     return fitted
 
@@ -166,7 +190,7 @@ def scan(docs: DataFrame, model: LicenceModel) -> DataFrame:
     paragraphs = lines_of(marked).where(F.arrays_overlap(terms(F.col("paragraph")), marks))
     own = F.array_intersect(terms(F.col("paragraph")), marks)
     scored = model.score(paragraphs).withColumn("marks", own)
-    templates = {k: sorted({w for text in v for w in spelled(text)}) for k, v in NOTICES.items()}
+    templates = {k: sorted({w for text in v for w in spelled(text)}) for k, v in NOTICES.items() if k != "unknown"}
     template = reduce(lambda c, k: c.when(F.col("family") == k, F.array(*map(F.lit, templates[k]))), templates, F.when(F.lit(False), F.array(F.lit(""))))
     overlap = F.size(F.array_intersect("marks", template)) / F.size("marks")
     sure = F.col("probability") > model.threshold

@@ -202,6 +202,19 @@ def test_frequent_notices_are_found(spark):
     assert {r["line"]: r["family"] for r in found} == {0: "bsd", 1: "mit"}
 
 
+def test_licence_words_in_ordinary_lines_and_frequent_notices(spark):
+    rng = random.Random(8)
+    bsd = "Redistribution and use in source and binary forms, with or without modification, are permitted provided that"
+    mit = "Permission is hereby granted, free of charge, to any person obtaining a copy"
+    plain = ["MIT researchers {} the river", "Entry is free of charge {} today", "the Apache helicopter {} landed", "a copy of the {} files"]
+    texts = ["\n".join([prose(rng, 8) for _ in range(20)] + [plain[i % 4].format(prose(rng, 3))] * (i % 3 == 0) + [bsd, mit] * (i % 2)) for i in range(400)]
+    model = license_scan.train(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    lines = [bsd, mit, "Released under the MIT License.", "This file is subject to the Mozilla Public License, version 2.0."]
+    lines += [text.format("kalo") for text in plain]
+    found = license_scan.scan(spark.createDataFrame([(0, "\n".join(lines))], "doc_id long, text string"), model).collect()
+    assert {r["line"]: r["family"] for r in found} == {0: "bsd", 1: "mit", 2: "mit", 3: "unknown"}
+
+
 def test_empty_tables(spark, docs):
     none = docs.where("doc_id < 0")
     for result in (line_quality.judge(none), mixing.plan_mix(none), jaccard_join.similar_groups(none), packing.pack(none, WORD_BPE)):
