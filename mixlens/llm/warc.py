@@ -4,6 +4,7 @@ Every record is a gzip member of its own; the reader also takes plain records.
 record fails its checks, the reader searches for the next valid member or version line, goes on
 from there, and returns the bytes in between as a gap.  Files are read in byte ranges: a range
 owns the records that begin in it and the gaps behind them, so large archives are read in parallel.
+Digests are checked by the algorithm that they name; where it is unknown, the lengths alone decide.
 
 Pages with equal payloads of ``min_revisit`` bytes or more are stored once, under the smallest
 page id; the others point to it.  A null payload is empty.  Rows without an id, and repeated ids
@@ -12,6 +13,7 @@ with equal payloads, are stored in full.
 
 from __future__ import annotations
 
+import base64
 import gzip
 import hashlib
 import re
@@ -27,6 +29,7 @@ from mixlens.sources.sinks import materialize
 
 CHUNK = 1 << 18
 START = re.compile(rb"\x1f\x8b\x08|WARC/1\.[01]\r\n")
+ALGORITHMS = ("md5", "sha1", "sha224", "sha256", "sha384", "sha512")
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
@@ -154,6 +157,29 @@ class Archive:
             found = self.record(place)
 
 
+def joined_chunks(payload: bytes) -> bytes:
+    """A payload sent in chunks, without their size lines; as far as they can be read."""
+    parts, place = [], 0
+    while (line := re.compile(rb"([0-9a-fA-F]+)[^\r\n]*\r\n").match(payload, place)) and (size := int(line[1], 16)):
+        parts.append(payload[line.end() : line.end() + size])
+        place = line.end() + size + 2
+    return b"".join(parts)
+
+
+def holds(label: str, payload: bytes) -> bool:
+    """Whether a digest such as ``sha1:`` with base32, or ``sha256:`` with hex, is that of the payload."""
+    name, _, value = label.partition(":")
+    name = name.strip().lower().replace("-", "")
+    if name not in ALGORITHMS:
+        return True
+    digest, value = hashlib.new(name, payload, usedforsecurity=False).digest(), value.strip()
+    if len(value) == 2 * len(digest):
+        return value.lower() == digest.hex()
+    return value.rstrip("=") in (base64.b64encode(digest).decode().rstrip("="), base64.urlsafe_b64encode(digest).decode().rstrip("=")) or (
+        value.rstrip("=").upper() == base64.b32encode(digest).decode().rstrip("=")
+    )
+
+
 def parse(data: bytes) -> dict | None:
     """The fields and payload of a record, or None if its lengths or its digest don't hold."""
     head, gap, body = data.partition(b"\r\n\r\n")
@@ -163,21 +189,25 @@ def parse(data: bytes) -> dict | None:
     length = fields.get("content-length", "")
     if not length.isdigit() or len(body) != int(length) + 4 or not body.endswith(b"\r\n\r\n"):
         return None
-    http, _, payload = body[:-4].partition(b"\r\n\r\n")
-    digest, kind = fields.get("warc-payload-digest", "").removeprefix("sha256:"), fields.get("warc-type")
+    http, payload = b"", body[:-4]
+    if fields.get("content-type", "").lower().startswith("application/http"):
+        http, _, payload = payload.partition(b"\r\n\r\n")
+    label, kind = fields.get("warc-payload-digest", ""), fields.get("warc-type")
     size = len(payload)
     if kind == "revisit":
         declared = re.search(rb"(?i)content-length: *(\d+)", http)
         size = int(declared[1]) if declared else None
-    elif digest and hashlib.sha256(payload).hexdigest() != digest:
-        return None
+    elif not holds(label, payload):
+        # Crawlers differ in whether they take the digest before or after chunks are joined.
+        if not re.search(rb"(?i)\r\ntransfer-encoding:[^\r]*chunked", http) or not holds(label, joined_chunks(payload)):
+            return None
     page = lambda name: int(m[1]) if (m := re.fullmatch(r"<urn:page:(-?\d+)>", fields.get(name, ""))) else None
     return {
         "kind": kind,
         "page_id": page("warc-record-id"),
         "url": fields.get("warc-target-uri"),
         "payload_bytes": size,
-        "payload_digest": digest,
+        "payload_digest": label.removeprefix("sha256:"),
         "refers_to": page("warc-refers-to"),
         "payload": payload,
     }

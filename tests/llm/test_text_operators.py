@@ -1,6 +1,8 @@
 """Text operators on small rows made up for the tests: nulls, empty texts, repeats, clashing columns."""
 
+import base64
 import gzip
+import hashlib
 import os
 import random
 import re
@@ -163,6 +165,21 @@ def test_salvage_of_a_damaged_archive(tmp_path):
         assert [(r["offset"], r["length"]) for r in rows if r["kind"] == "gap"] == [(len(members[0]), len(members[1]))]
 
 
+def test_digests_of_other_archives():
+    def made(kind, content, body, digest):
+        head = f"WARC/1.0\r\nWARC-Type: {kind}\r\nContent-Type: {content}\r\nWARC-Payload-Digest: {digest}\r\nContent-Length: {len(body)}"
+        return warc.parse(head.encode() + b"\r\n\r\n" + body + b"\r\n\r\n")
+
+    text = b"one\r\n\r\ntwo"
+    sha1 = "sha1:" + base64.b32encode(hashlib.sha1(text).digest()).decode()
+    http, chunked = b"HTTP/1.1 200 OK\r\n\r\n", b"HTTP/1.1 200 OK\r\nTransfer-Encoding: chunked\r\n\r\n"
+    assert made("response", "application/http; msgtype=response", http + text, sha1)["payload"] == text
+    assert made("response", "application/http", chunked + b"a\r\none\r\n\r\ntwo\r\n0\r\n\r\n".replace(b"a\r", b"%x\r" % len(text), 1), sha1)
+    assert made("conversion", "text/plain", text, "sha256:" + hashlib.sha256(text).hexdigest())["payload"] == text
+    assert made("resource", "text/plain", text, "blake9:abc")["payload"] == text
+    assert made("resource", "text/plain", text + b"!", sha1) is None
+
+
 def test_vector_search_finds_and_scores(spark):
     rng = np.random.default_rng(2)
     points = rng.normal(size=(600, 16))
