@@ -9,6 +9,9 @@ The counts behind declared languages, suffixes and hosts are grouped aggregation
 vote is left out of its host's counts.  A row is ``kept`` if a language is likelier than not and its text
 fits that language better than noise.  Null and empty texts have no language and are not kept; missing
 evidence of another kind says nothing.
+
+A declared language with too few texts for a model is believed, unless the text fits another language about as
+well as that language's own texts do.  Its confidence is the share of other declarations that texts bear out.
 """
 
 from __future__ import annotations
@@ -42,6 +45,7 @@ def grams(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
 class TextModel:
     languages: list[str]
     scores: np.ndarray  # log-likelihood of each trigram under each language
+    typical: np.ndarray  # mean log-likelihood of a trigram in each language's own texts
 
     def score(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """Log-likelihoods (texts x languages) and trigram counts; white space alone counts as nothing."""
@@ -59,14 +63,14 @@ class TextModel:
         return found, counts
 
 
-def train(labelled: DataFrame, per_language: int = 2000, min_share: float = 0.001) -> TextModel:
+def train(labelled: DataFrame, per_language: int = 2000, min_rows: int = 20) -> TextModel:
     """Fit trigram frequencies on about ``per_language`` rows (``text``, ``lang``) of each language.
 
-    The sample is chosen by the texts' hashes.  Labels rarer than ``min_share`` are taken for mistakes.
+    The sample is chosen by the texts' hashes.  Labels with fewer than ``min_rows`` rows get no model.
     """
     labelled = labelled.where("lang is not null and text is not null").select("lang", "text")
     sizes = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().where(F.col("count") > 0).collect()}
-    languages = sorted(k for k, n in sizes.items() if n >= min_share * sum(sizes.values())) or ["und"]
+    languages = sorted(k for k, n in sizes.items() if n >= min_rows) or ["und"]
     share = reduce(lambda c, k: c.when(F.col("lang") == k, per_language / sizes.get(k, 1)), languages, F.when(F.lit(False), 0.0))
     chosen = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share * 1_000_000)
 
@@ -81,11 +85,16 @@ def train(labelled: DataFrame, per_language: int = 2000, min_share: float = 0.00
         k, code = np.nonzero(total)
         yield pa.RecordBatch.from_pydict({"k": k, "code": code, "n": total[k, code]})
 
-    counts = np.full((BUCKETS, len(languages)), 0.5)
+    counts = np.zeros((BUCKETS, len(languages)))
     # One row for each language and hashed trigram at most.
-    for row in chosen.mapInArrow(count, "k long, code long, n long").groupBy("k", "code").agg(F.sum("n").alias("n")).collect():
-        counts[row["code"], row["k"]] += row["n"]
-    return TextModel(languages, np.log(counts / counts.sum(axis=0)).astype(np.float32))
+    found = chosen.mapInArrow(count, "k long, code long, n long").groupBy("k", "code").agg(F.sum("n").alias("n")).toArrow()
+    k, code, n = (found.column(c).to_numpy() for c in ("k", "code", "n"))
+    counts[code, k] += n
+    sizes = np.maximum(counts.sum(axis=0), 1)
+    # Unseen trigrams are equally unlikely in all languages, however few texts a language has.
+    smooth = counts + 0.5 * sizes / sizes.max()
+    scores = np.log(smooth / smooth.sum(axis=0)).astype(np.float32)
+    return TextModel(languages, scores, (counts * scores).sum(axis=0) / sizes)
 
 
 def identify(rows: DataFrame, model: TextModel, trust: float = 1 / 3, smoothing: float = 10.0, min_confidence: float = 0.5) -> DataFrame:
@@ -99,10 +108,15 @@ def identify(rows: DataFrame, model: TextModel, trust: float = 1 / 3, smoothing:
         for batch in batches:
             found, counts = model.score(batch.column("text").to_pylist())
             best = found.argmax(axis=1)
-            noise = found[np.arange(len(best)), best] <= -np.log(BUCKETS) * counts
+            fit = found[np.arange(len(best)), best]
+            noise = fit <= -np.log(BUCKETS) * counts
+            # Halfway between noise and a language's own texts, a text is taken for another language.
+            foreign = fit <= (model.typical[best] - np.log(BUCKETS)) / 2 * counts
+            claims = zip(batch.column("declared").to_pylist(), batch.column("text").to_pylist(), foreign.tolist(), strict=True)
+            believed = np.array([bool(f and claim and claim not in names and text and any(map(str.isalpha, text))) for claim, text, f in claims], bool)
             kept = [batch.column(c) for c in ("row_key", "id", "declared", "suffix", "host")]
             scores = pa.array((found * trust).tolist(), pa.list_(pa.float64()))
-            vote = pa.array(np.where(noise, -1, best), pa.int32())
+            vote = pa.array(np.where(believed, -2, np.where(noise, -1, best)), pa.int32())
             yield pa.RecordBatch.from_arrays([*kept, scores, vote], names=["row_key", "id", "declared", "suffix", "host", "scores", "vote"])
 
     types = "row_key long, id long, declared string, suffix string, host string, scores array<double>, vote int"
@@ -115,7 +129,9 @@ def identify(rows: DataFrame, model: TextModel, trust: float = 1 / 3, smoothing:
         counted = scored.where((F.col("vote") >= 0) & F.col(column).isNotNull()).groupBy(F.col(column).alias(f"{column}_value"))
         return materialize(counted.agg(tally.alias(f"{column}_votes")), f"{column}-languages")
 
-    total = scored.where("vote >= 0").agg(*[F.sum((F.col("vote") == k).cast("double")) for k in range(n)]).first()
+    known = F.array(*map(F.lit, names))
+    borne_out = F.avg(F.when(F.array_contains(known, F.col("declared")), (F.get(known, F.col("vote")) == F.col("declared")).cast("double")))
+    *total, borne_out = scored.where("vote >= 0").agg(*[F.sum((F.col("vote") == k).cast("double")) for k in range(n)], borne_out).first()
     overall = np.array([(x or 0.0) + 1.0 for x in total])
     base = F.array(*[F.lit(float(x)) for x in overall / overall.sum()])
     for column in ("declared", "suffix", "host"):
@@ -133,15 +149,17 @@ def identify(rows: DataFrame, model: TextModel, trust: float = 1 / 3, smoothing:
     joint = F.zip_with(F.zip_with("scores", "prior", lambda s, p: s + F.log(p)), "claim", lambda s, c: s + F.log(c))
     scored = scored.withColumn("joint", joint).withColumn("top", F.array_max("joint"))
     confidence = 1 / F.aggregate("joint", F.lit(0.0), lambda a, x: a + F.exp(x - F.col("top")))
-    language = F.get(F.array(*map(F.lit, names)), (F.array_position("joint", F.col("top")) - 1).cast("int"))
-    fits = F.col("vote") >= 0
+    language = F.get(known, (F.array_position("joint", F.col("top")) - 1).cast("int"))
+    fits, believed = F.col("vote") >= 0, F.col("vote") == -2
+    language = F.when(fits, language).when(believed, F.col("declared"))
+    confidence = F.when(fits, confidence).when(believed, F.lit(min_confidence if borne_out is None else float(borne_out)))
     return scored.select(
         "row_key",
         "id",
-        F.when(fits, language).alias("language"),
-        F.when(fits, confidence).alias("confidence"),
+        language.alias("language"),
+        confidence.alias("confidence"),
         "declared",
-        (fits & (confidence >= min_confidence)).alias("kept"),
+        F.coalesce(confidence >= min_confidence, F.lit(False)).alias("kept"),
     )
 
 

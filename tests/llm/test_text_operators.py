@@ -202,6 +202,23 @@ def test_language_uses_all_evidence(spark, data_root):
     assert found.where("language = lang").count() >= 0.98 * held_out.count()
 
 
+def test_rare_languages_are_kept(spark):
+    rng = random.Random(10)
+
+    def text(parts):
+        return " ".join("".join(rng.choice(parts) for _ in range(rng.randint(1, 4))) for _ in range(60))
+
+    # Made-up languages: one common, one with 25 texts in 30,000, and two with too few texts for a model.
+    parts = {"aa": ["ka", "lo", "mi", "ru", "te"], "bb": ["sch", "ung", "ei", "wor", "dap"], "cc": ["да", "не", "ло", "ви"], "dd": ["ize", "oqu", "vyx", "ubb"]}
+    texts = [text(parts["aa"]) for _ in range(300)]
+    rows = [(lang, text(parts[lang])) for lang, n in (("bb", 25), ("cc", 3), ("dd", 3)) for _ in range(n)]
+    rows += [("ee", texts[0]), ("cc", "%%%% ####")] + [("aa", f"{texts[i % 300]} {i}") for i in range(30_000)]
+    table = spark.createDataFrame([(i, t, lang, "host", len(t), None, None) for i, (lang, t) in enumerate(rows)], SCHEMA)
+    found = language_id.identify(language_id.document_evidence(table), language_id.train(table)).where("id < 33").orderBy("id").collect()
+    assert [r["language"] for r in found] == ["bb"] * 25 + ["cc"] * 3 + ["dd"] * 3 + ["aa", None]
+    assert [r["kept"] for r in found] == [True] * 32 + [False]
+
+
 def test_licence_families_and_unknown(spark, data_root):
     table = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet")
     notices = [(1, "x\nThis file is licensed under the Apache License, Version 2.0."), (2, "Released under the MIT license."), (3, "plain words"), (4, None)]
