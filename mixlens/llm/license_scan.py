@@ -23,6 +23,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from mixlens.llm.frames import let
 from mixlens.sources.sinks import materialize
 
 # Usual wordings of notices, by licence family.
@@ -106,9 +107,13 @@ def with_pairs(found: Column) -> Column:
 
 def resembles_notice(found: Column) -> Column:
     """Whether words share two runs of three with the notices, or speak of a licence and name one."""
-    runs = F.transform(F.slice(found, 1, F.greatest(F.size(found) - 2, F.lit(0))), lambda w, i: F.concat_ws(" ", w, F.get(found, i + 1), F.get(found, i + 2)))
-    names = F.arrays_overlap(found, F.array(*map(F.lit, ALWAYS))) & F.arrays_overlap(found, F.array(*map(F.lit, NAMES)))
-    return names | (F.size(F.array_intersect(runs, F.array(*map(F.lit, TRIPLES)))) > 1)
+
+    def compare(own: Column) -> Column:
+        runs = F.transform(F.slice(own, 1, F.greatest(F.size(own) - 2, F.lit(0))), lambda w, i: F.concat_ws(" ", w, F.get(own, i + 1), F.get(own, i + 2)))
+        names = F.arrays_overlap(own, F.array(*map(F.lit, ALWAYS))) & F.arrays_overlap(own, F.array(*map(F.lit, NAMES)))
+        return names | (F.size(F.array_intersect(runs, F.array(*map(F.lit, TRIPLES)))) > 1)
+
+    return let(found, compare)
 
 
 def lines_of(docs: DataFrame) -> DataFrame:
