@@ -25,6 +25,7 @@ from mixlens.sources.sinks import materialize
 
 MAX_BITS = 20
 BLOCK = 1024
+SLICE = 128 * BLOCK  # ids that are encoded at once
 
 
 def code_lengths(counts: np.ndarray, limit: int = MAX_BITS) -> np.ndarray:
@@ -63,21 +64,34 @@ def canonical(lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def encode(ids: np.ndarray, codes: np.ndarray, lengths: np.ndarray) -> tuple[bytes, np.ndarray]:
-    """The ids as a string of bits, and the bit offset of every block."""
+    """The ids as a string of bits, and the bit offset of every block.
+
+    The ids are encoded ``SLICE`` at a time, and each slice begins with a new byte.
+    """
+    parts, offsets, size = [], [], 0
+    for start in range(0, len(ids), SLICE):
+        bits, places = encode_slice(ids[start : start + SLICE], codes, lengths)
+        parts.append(bits)
+        offsets.append(places + 8 * size)
+        size += len(bits)
+    # The reader looks some bytes ahead.
+    return b"".join([*parts, bytes(8)]), np.concatenate([np.empty(0, np.int64), *offsets])
+
+
+def encode_slice(ids: np.ndarray, codes: np.ndarray, lengths: np.ndarray) -> tuple[bytes, np.ndarray]:
     bits = lengths[ids].astype(np.int64)
     ends = np.cumsum(bits)
     starts = ends - bits
-    n_bits = int(ends[-1]) if len(ids) else 0
+    n_bits = int(ends[-1])
     words = np.zeros(n_bits // 64 + 2, np.uint64)
     code, word, free = codes[ids], starts >> 6, 64 - (starts & 63) - bits
     # An id that crosses a word's end leaves its low bits to the next word.
     whole = np.where(free >= 0, code << np.maximum(free, 0).astype(np.uint64), code >> np.maximum(-free, 0).astype(np.uint64))
-    if len(ids):
-        first = np.flatnonzero(np.diff(word, prepend=-1))
-        words[word[first]] = np.bitwise_or.reduceat(whole, first)
-        over = np.flatnonzero(free < 0)
-        words[word[over] + 1] |= code[over] << (64 + free[over]).astype(np.uint64)
-    return words.astype(">u8").tobytes()[: n_bits // 8 + 8], starts[::BLOCK]
+    first = np.flatnonzero(np.diff(word, prepend=-1))
+    words[word[first]] = np.bitwise_or.reduceat(whole, first)
+    over = np.flatnonzero(free < 0)
+    words[word[over] + 1] |= code[over] << (64 + free[over]).astype(np.uint64)
+    return words.astype(">u8").tobytes()[: (n_bits + 7) // 8], starts[::BLOCK]
 
 
 def decode(data: bytes, offsets: np.ndarray, total: int, lengths: np.ndarray) -> np.ndarray:
