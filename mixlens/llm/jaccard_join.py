@@ -9,11 +9,13 @@ stands for an element that the other lacks, so the count of such bits bounds the
 
 *Confirmation.*  Candidate pairs tie sets into clusters.  The texts of a cluster meet once more, and pairs
 that pass the bitmaps are settled by intersecting the sorted hashes.  Pairs that are already tied to each other
-need no look, so a large group of near copies costs one pass and not all its pairs.
+need no look.
 
 An anchor that more than ``common`` sets share is mostly a passage that many texts quote.  Sets use such anchors
-only if over a quarter of their own are common: others share a rarer one.  Tiles and clusters above ``block``
-sets are split by size band and into pairs of blocks, so that no task holds an unbounded group.
+only if over a quarter of their own are common: others have 15 rarer ones, and miss a set that is just similar
+enough with a chance of about 1 in 10^7.  Groups above ``block`` sets are split, so that no task holds an
+unbounded one: near copies are first tied to a few leaders, and only sets outside the largest tied part
+still meet the whole group.
 
 Null and empty texts have empty sets and are linked with nothing.  Rows without a ``doc_id`` get no component.
 """
@@ -29,6 +31,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mixlens.llm.components import components
+from mixlens.llm.frames import without
 from mixlens.llm.shingles import Shingler, bitmap, mix
 from mixlens.llm.tiles import by_tile
 from mixlens.sources.sinks import materialize
@@ -37,6 +40,7 @@ SETS = pa.schema(
     [("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("key1", pa.int64()), ("key2", pa.int64()), ("anchors", pa.list_(pa.int64())), ("bits", pa.binary())]
 )
 EDGES = pa.schema([("a", pa.int64()), ("b", pa.int64())])
+LEADERS = 8
 
 
 def describe(docs: DataFrame, anchors: int = 20) -> DataFrame:
@@ -97,23 +101,44 @@ def tie(ids: np.ndarray, sizes: np.ndarray, bits: list[bytes], percent: int, con
     return edges
 
 
-def in_blocks(rows: DataFrame, group: str, node: str, block: int, percent: int) -> DataFrame:
-    """``tile`` for each row of a group; a group above ``block`` rows becomes several tiles.
+def tie_groups(rows: DataFrame, compare: Callable[[DataFrame], DataFrame], block: int, percent: int) -> DataFrame:
+    """Edges between similar sets of each ``group`` of ``class_id`` and ``n_shingles``.
 
-    Any two rows of a group whose sizes are near enough meet in a tile.
+    ``compare`` ties the sets that share a ``tile``.  A group of up to ``block`` sets is one tile.  A larger one is
+    first dealt into tiles that share a few of its sets, the leaders, which ties near copies across tiles.  After
+    that, only sets outside the largest tied part still meet the whole group.  So the rows of a group of near copies
+    grow in proportion to its size; they grow faster only where many of its sets are tied to no other.
     """
-    large = materialize(rows.groupBy(group).count().where(F.col("count") > block).select(F.col(group).alias("large")), "large-groups")
-    band = F.floor(F.log("n_shingles") / math.log(100 / percent))
+    sizes = rows.groupBy("group").agg(F.count("*").alias("n"))
+    rows = materialize(rows.join(sizes, "group"), "tie-groups")
+    tied = compare(rows.where(F.col("n") <= block).select(F.xxhash64("group").alias("tile"), "class_id"))
+    large = rows.where(F.col("n") > block)
+    if large.isEmpty():
+        return tied
+    # One group is enough to find near copies, so each set takes part in the group with the least name.
+    once = large.groupBy("class_id").agg(F.min("group").alias("group"))
+    once = materialize(once.join(once.groupBy("group").agg(F.count("*").alias("n")), "group"), "large-groups")
+    tiles, place = F.ceil(F.col("n") / block).cast("int"), F.pmod(F.xxhash64("class_id", F.lit(1)), "n")
+    dealt = F.when(place < LEADERS, F.sequence(F.lit(0), tiles - 1)).otherwise(F.array(F.pmod(place, tiles).cast("int")))
+    near = materialize(compare(once.withColumn("k", F.explode(dealt)).select(F.xxhash64("group", "k").alias("tile"), "class_id")), "leader-edges")
+    part = F.coalesce("root", "class_id").alias("part")
+    large = materialize(large.join(components(near), F.col("class_id") == F.col("node"), "left").select("group", "class_id", "n_shingles", part), "tied-parts")
+    mixed = large.groupBy("group").agg(F.min("part").alias("least"), F.max("part").alias("most")).where("least != most").select("group")
     # Near sizes lie in one band or in neighbours.
-    bands = F.when(F.col("large").isNull(), F.array(F.lit(0).cast("long"))).otherwise(F.array(band, band + 1))
-    rows = rows.join(large, F.col(group) == F.col("large"), "left").withColumn("band", F.explode(bands)).drop("large")
-    crowded = rows.groupBy(F.col(group).alias("crowd"), F.col("band").alias("crowd_band")).agg(F.count("*").alias("n_rows"))
-    crowded = materialize(crowded.where(F.col("n_rows") > block), "crowded-bands")
-    rows = rows.join(crowded, (F.col(group) == F.col("crowd")) & (F.col("band") == F.col("crowd_band")), "left")
-    blocks = F.coalesce(F.ceil(F.col("n_rows") / block), F.lit(1)).cast("int")
-    own = F.pmod(F.xxhash64(node), blocks).cast("int")
-    rows = rows.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
-    return rows.select("*", F.xxhash64(group, "band", F.least("own", "other"), F.greatest("own", "other")).alias("tile"))
+    band = F.floor(F.log("n_shingles") / math.log(100 / percent))
+    banded = large.join(mixed, "group", "left_semi").withColumn("band", F.explode(F.array(band, band + 1)))
+    parts = banded.groupBy("group", "band", "part").agg(F.count("*").alias("n"))
+    summary = parts.groupBy("group", "band").agg(F.sum("n").alias("n_all"), F.max(F.struct("n", "part")).alias("largest"))
+    summary = summary.where("largest.n < n_all").select(
+        "group", "band", F.col("largest.part").alias("main"), F.ceil(F.col("n_all") / block).cast("int").alias("wide"),
+        F.ceil((F.col("n_all") - F.col("largest.n")) / block).cast("int").alias("long"),
+    )
+    rest = materialize(banded.join(summary, ["group", "band"]), "untied-sets")
+    name = F.xxhash64("class_id", F.lit(2))
+    whole = rest.select("group", "band", "class_id", F.pmod(name, "wide").alias("i"), F.explode(F.expr("sequence(0L, long - 1L)")).alias("j"))
+    apart = rest.where("part != main").select("group", "band", "class_id", F.explode(F.expr("sequence(0L, wide - 1L)")).alias("i"), F.pmod(name, "long").alias("j"))
+    met = whole.union(apart).select(F.xxhash64("group", "band", "i", "j").alias("tile"), "class_id").distinct()
+    return tied.union(near).union(compare(met))
 
 
 def candidates(sets: DataFrame, bitmaps: DataFrame, percent: int, common: int, block: int) -> DataFrame:
@@ -140,10 +165,9 @@ def candidates(sets: DataFrame, bitmaps: DataFrame, percent: int, common: int, b
         .agg(F.first("members").alias("members"))
         .select("tile", F.explode("members").alias("class_id"))
     )
-    frequent = meeting.where(F.col("n_sets") > common).join(quoting, "class_id", "left_semi").select("anchor", "class_id", "n_shingles")
-    frequent = in_blocks(frequent, "anchor", "class_id", block, percent).select("tile", "class_id")
+    frequent = meeting.where(F.col("n_sets") > common).join(quoting, "class_id", "left_semi").select(F.col("anchor").alias("group"), "class_id", "n_shingles")
 
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found: list[tuple[int, int]] = []
         for rows in by_tile(batches):
             if rows.num_rows > 1:
@@ -153,8 +177,12 @@ def candidates(sets: DataFrame, bitmaps: DataFrame, percent: int, common: int, b
                 found = []
         yield edge_batch(found)
 
-    tiles = rare.union(frequent).join(bitmaps.where("n_shingles > 0").select(F.col("doc_id").alias("class_id"), "n_shingles", "bits"), "class_id")
-    return tiles.repartition("tile").sortWithinPartitions("tile").mapInArrow(compare, "a long, b long")
+    maps = bitmaps.where("n_shingles > 0").select(F.col("doc_id").alias("class_id"), "n_shingles", "bits")
+
+    def compare(tiles: DataFrame) -> DataFrame:
+        return tiles.join(maps, "class_id").repartition("tile").sortWithinPartitions("tile").mapInArrow(run, "a long, b long")
+
+    return compare(rare).union(tie_groups(frequent, compare, block, percent))
 
 
 def edge_batch(edges: list[tuple[int, int]]) -> pa.RecordBatch:
@@ -172,9 +200,12 @@ def confirmed(docs: DataFrame, clusters: DataFrame, percent: int, block: int) ->
             overlap = lambda i, j: len(np.intersect1d(sets[i], sets[j], assume_unique=True))
             yield edge_batch(tie(rows.column("class_id").to_numpy(), np.array([len(s) for s in sets]), [bitmap(s) for s in sets], percent, overlap))
 
-    tiles = in_blocks(clusters, "cluster", "class_id", block, percent).select("tile", "class_id")
-    texts = docs.select("doc_id", "text").join(tiles, F.col("doc_id") == F.col("class_id")).select("tile", "class_id", "text")
-    return texts.repartition("tile").sortWithinPartitions("tile").mapInArrow(settle, "a long, b long")
+    texts = docs.select(F.col("doc_id").alias("class_id"), "text")
+
+    def compare(tiles: DataFrame) -> DataFrame:
+        return texts.join(tiles, "class_id").repartition("tile").sortWithinPartitions("tile").mapInArrow(settle, "a long, b long")
+
+    return tie_groups(clusters.withColumnRenamed("cluster", "group"), compare, block, percent)
 
 
 def similar_groups(docs: DataFrame, percent: int = 80, common: int = 1000, block: int = 2000) -> DataFrame:
@@ -205,8 +236,7 @@ def class_of(found: Column) -> Column:
 def one_of_each(docs: DataFrame, **settings) -> DataFrame:
     """The documents without those that are linked to one with a smaller id; repeated ids are kept once."""
     groups = materialize(similar_groups(docs, **settings), "similar-groups")
-    dropped = groups.where("component_id != doc_id").select(F.col("doc_id").alias("dropped")).distinct()
-    kept = docs.join(dropped, docs["doc_id"] == F.col("dropped"), "left_anti")
+    kept = without(docs, groups.where("component_id != doc_id").select(F.xxhash64("doc_id").alias("row_key")).distinct(), "doc_id")
     if groups.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").isEmpty():
         return kept
     return kept.where("doc_id is null").union(kept.where("doc_id is not null").dropDuplicates(["doc_id"]))

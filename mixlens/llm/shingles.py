@@ -54,7 +54,8 @@ class Shingler:
         sums = np.cumsum((data.astype(np.uint64) + np.uint64(1)) * self.up[: len(data)])
         words = mix((sums[ends - 1] - sums[starts - 1]) * self.down[starts])
         bounds = np.searchsorted(starts, np.cumsum([1, *(len(t) + 1 for t in texts)]))
-        runs = sum((words[k : len(words) - WORDS + 1 + k] * _PLACE[k] for k in range(WORDS)), np.zeros(max(0, len(words) - WORDS + 1), np.uint64))
+        n_runs = max(0, len(words) - WORDS + 1)
+        runs = sum((words[k : k + n_runs] * _PLACE[k] for k in range(WORDS)), np.zeros(n_runs, np.uint64))
         runs, found = mix(runs), []
         for first, last in zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True):
             n = last - first

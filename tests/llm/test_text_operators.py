@@ -120,11 +120,12 @@ def test_packing_holds_each_token_once(docs):
 
 
 def test_token_coder_equals_the_tokenizer():
-    rng, parts = random.Random(3), ["a", "The", " ", "  ", "\n", "\t", "'s", "ß", "İ", "1", ",.", "<|endoftext|>", "é", "中文", " "]
+    rng, parts = random.Random(3), ["a", "The", " ", "  ", "\n", "\t", "'s", "ß", "İ", "1", ",.", "<|endoftext|>", "é", "É", "×", "中文", "\xa0", "\u3000", "\0", "\x1c", "\x85", "e\u0301", "'", "'LL", "\u2019", "a" * 30]
     for path in (WORD_BPE, BYTE_BPE):
-        coder = TokenCoder(path, memo=50)
+        coder = TokenCoder(path, pieces=50)
         texts = ["".join(rng.choice(parts) for _ in range(rng.randint(0, 12))) for _ in range(1500)]
-        assert coder.encode(texts) == [coder.whole(t) for t in texts]
+        assert [coder.ids(x).tolist() for k in range(0, 1500, 100) for x in coder.encode(texts[k : k + 100])] == [coder.whole(t) for t in texts]
+        assert coder.table.n < 4000  # pieces of older calls are forgotten
 
 
 def test_huffman_round_trip(docs):
@@ -255,3 +256,44 @@ def test_empty_tables(spark, docs):
         assert result.count() == 0
     assert huffman.read_documents(huffman.write_files(none, BYTE_BPE)).count() == 0
     assert language_id.keep_identified(none).count() == 0
+
+
+def linked(texts):
+    """The least id that links lead to, by comparing all pairs."""
+    words = {i: re.findall(r"[^\x20\x09-\x0D]+", (t or "").lower()) for i, t in texts.items()}
+    sets = {i: set(zip(*[w[k:] for k in range(5)])) if len(w) > 4 else {tuple(w)} if w else set() for i, w in words.items()}
+    root = {i: i for i in sets}
+    pairs = [(i, j) for i in sets for j in sets if i < j and sets[i] and 100 * len(sets[i] & sets[j]) >= 80 * len(sets[i] | sets[j])]
+    for _ in sets:
+        for i, j in pairs:
+            root[i] = root[j] = min(root[i], root[j])
+    return {i: (len(sets[i]), root[i]) for i in sets}
+
+
+@pytest.mark.parametrize("text", ["a", "a b", "a b c", "a b c d", "", None])
+def test_tables_of_one_short_text(spark, text):
+    table = spark.createDataFrame([(1, text, None), (2, text, 7)], "doc_id long, text string, dropped int")
+    found = {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in jaccard_join.similar_groups(table).collect()}
+    assert found == linked({1: text, 2: text})
+    kept = jaccard_join.one_of_each(table)
+    assert kept.columns == table.columns and kept.count() == (1 if text else 2)
+
+
+def test_chains_and_crowds_of_near_copies(spark):
+    rng = random.Random(12)
+    base, passage = prose(rng, 60).split(), prose(rng, 30)
+    texts = []
+    for i in range(60):  # each has one other word changed, so most copies are linked
+        copy = list(base)
+        copy[rng.randrange(60)] = f"new{i}"
+        texts.append(" ".join(copy))
+    chain = list(base)
+    for k in range(6):  # a chain whose ends are not alike
+        chain[10 * k : 10 * k + 2] = [f"link{k}", "x"]
+        texts.append(" ".join(chain))
+    texts += [f"{passage} {prose(rng, 15)}" for _ in range(40)]  # a passage that many unlike texts quote
+    texts += [texts[-1] + " end", texts[-2] + " end"]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for settings in ({}, {"common": 3, "block": 10}):
+        found = {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in jaccard_join.similar_groups(table, **settings).collect()}
+        assert found == linked(dict(enumerate(texts)))
