@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mixlens.llm import huffman, jaccard_join, language_id, license_scan, line_quality, mixing, packing, vector_search, warc
+from mixlens.llm import byte_pairs, huffman, jaccard_join, language_id, license_scan, line_quality, mixing, packing, vector_search, warc
 
 
 def line_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,3 +77,14 @@ def licence_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Paragraphs of documents that hold a licence notice, with the licence's family."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
     return license_scan.scan(docs, license_scan.train(docs))
+
+
+def byte_pair_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Token counts of every document, with digests of its ids and of the bytes that they decode to."""
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
+    ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+    rows = byte_pairs.decode_ids(byte_pairs.encode_texts(docs, ranks), ranks)
+    listed = F.array_join(F.col("ids").cast("array<string>"), ",")
+    return rows.select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(listed, 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
+    )
