@@ -122,6 +122,15 @@ def known_user_rows(coded: DataFrame, users: DataFrame) -> DataFrame:
     return coded.where(F.col("code").isNotNull()).join(users.select("user_key"), "user_key", "left_semi")
 
 
+def known_user_sums(sums: DataFrame, users: DataFrame) -> DataFrame:
+    """Sums per user of users with an account row.
+
+    Account keys are unique, so an inner join does what a semi join would.  Spark moves a semi join below the aggregate,
+    where it meets every row of a busy user.
+    """
+    return sums.join(users.select("user_key"), "user_key")
+
+
 def with_period(df: DataFrame, grain: str = "month", ts: str = "created_at") -> DataFrame:
     return df.withColumn("period_start", period_start(ts, grain))
 

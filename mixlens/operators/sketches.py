@@ -1,4 +1,4 @@
-"""Approximate aggregates for dashboards: HyperLogLog++ distinct counts and
+"""Approximate aggregates for dashboards: HyperLogLog distinct counts and
 Greenwald-Khanna quantiles, both mergeable partial aggregates in Spark."""
 
 from __future__ import annotations
@@ -9,10 +9,19 @@ from pyspark.sql import functions as F
 from mixlens.functions.periods import month_key
 
 
-def approx_feature_reach(usage: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct users per (month, code) from (period, user, code) rows."""
-    return usage.groupBy(month_key("period_start").alias("month_key"), "code").agg(
-        F.approx_count_distinct("user_key", rsd).cast("long").alias("user_count_approx")
+def daily_user_sketches(rows: DataFrame, lg_k: int = 14) -> DataFrame:
+    """A sketch of the distinct users of each (day, code), which can be stored and merged into longer periods.
+
+    A sketch has at most ``2**lg_k`` bytes, and its estimate a standard error of about ``0.83 / 2**(lg_k / 2)``.
+    """
+    rows = rows.where("user_key is not null and code is not null")
+    return rows.groupBy(F.to_date("created_at").alias("day"), "code").agg(F.hll_sketch_agg("user_key", F.lit(lg_k)).alias("users"))
+
+
+def approx_feature_reach(sketches: DataFrame) -> DataFrame:
+    """Approximate distinct users per (month, code), merged from the days' sketches."""
+    return sketches.groupBy(month_key("day").alias("month_key"), "code").agg(
+        F.hll_sketch_estimate(F.hll_union_agg("users")).cast("long").alias("user_count_approx")
     )
 
 

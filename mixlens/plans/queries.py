@@ -21,15 +21,16 @@ from pyspark.sql import functions as F
 
 from mixlens import schemas
 from mixlens.functions.decimals import count, money, ratio, round2
-from mixlens.functions.periods import as_date, in_window, month_key, month_window
+from mixlens.functions.periods import as_date, in_window, month_key, month_keys, month_window
 from mixlens.functions.taxonomy import LEDGER_CHECK_RULES
-from mixlens.operators import audits, cohorts, feature_sets, history, sketches
-from mixlens.operators.combinations import PERIOD, combination_totals
+from mixlens.operators import audits, cohorts, feature_sets, history, lifecycle, sketches
+from mixlens.operators.combinations import PERIOD, attach_combination, combination_totals
+from mixlens.operators.combinations import combination_feature_metrics as feature_metrics
 from mixlens.operators.labels import with_substring_names
 from mixlens.operators.ordering import global_positions
-from mixlens.operators.population import classify_features, code_ledger, known_user_rows
+from mixlens.operators.population import classify_features, code_ledger, known_user_rows, known_user_sums
 from mixlens.operators.scoring import competition_rank, competition_ranks, shares
-from mixlens.operators.usage import usage_by_user, user_ages as account_ages
+from mixlens.operators.usage import usage_by_user, user_ages as account_ages, with_user_attributes
 from mixlens.plans import jobs
 from mixlens.plans.report import (
     breakdown_lists,
@@ -37,13 +38,15 @@ from mixlens.plans.report import (
     full_report,
     rate_lists,
     report_usage,
+    scored,
     summary_columns,
     token_names,
     usage_from_coded,
+    windowed_usage,
 )
 from mixlens.session import shared_path
 from mixlens.sources import loaders
-from mixlens.sources.sinks import replace_partitions
+from mixlens.sources.sinks import materialize, replace_partitions
 from mixlens.sources.tables import Tables
 
 JANUARY = ("2024-01-01", "2024-02-01")
@@ -166,7 +169,7 @@ def daily_combination_report(spark: SparkSession, data_dir: str, start=JANUARY[0
     """The report at day grain: combinations of the codes each user used on each day."""
     tables = _tables(spark, data_dir)
     usage = report_usage(tables, start, end, grain="day")
-    totals = combination_totals(combination_metrics(usage))
+    totals = materialize(combination_totals(combination_metrics(usage)), "daily-combinations")
     ranked = competition_rank(totals, [PERIOD], "user_count", "rank_users")
     ranked = shares(ranked, [PERIOD], {"user_count": "_share"})
     summary = summary_columns(ranked)
@@ -196,7 +199,7 @@ def archive_combination_report(spark: SparkSession, data_dir: str, month: str =
         F.col("feature_type").cast("decimal(16,2)").alias("code"),
     )
     totals = combination_totals(combination_metrics(usage_from_coded(coded, tables.users)))
-    totals = totals.withColumn("_volume", round2("abs_volume"))
+    totals = materialize(totals.withColumn("_volume", round2("abs_volume")), "archive-combinations")
     ranked = competition_ranks(totals, [PERIOD], {"user_count": "rank_users", "_volume": "rank_volume"})
     ranked = shares(ranked, [PERIOD], {"user_count": "_share"})
     summary = summary_columns(ranked)
@@ -290,7 +293,7 @@ def user_feature_usage(spark: SparkSession, data_dir: str, start=JANUARY[0], end
     """Per user and code: rows, net and absolute volume, balance sum and count (exact)."""
     tables = _tables(spark, data_dir)
     coded = classify_features(tables.ledger, tables.external, tables.requests, start, end)
-    usage = usage_by_user(coded, keys=()).join(tables.users.select("user_key"), "user_key", "left_semi")
+    usage = known_user_sums(usage_by_user(coded, keys=()), tables.users)
     return usage.select(
         "user_key",
         "code",
@@ -417,7 +420,7 @@ def cohort_totals(spark: SparkSession, data_dir: str, codes: str = "1.00/2.12")
     per_user = rows.groupBy("user_key").agg(
         F.count(F.lit(1)).alias("tx"), F.sum("amount").alias("net"), F.sum(F.abs("amount")).alias("abs")
     )
-    return cohorts.member_totals(per_user.join(members, "user_key", "left_semi"), F.lit(True))
+    return cohorts.member_totals(known_user_sums(per_user, members), F.lit(True))
 
 
 def daily_feature_users(spark: SparkSession, data_dir: str, start=JANUARY[0], end=JANUARY[1]) -> DataFrame:
@@ -425,7 +428,8 @@ def daily_feature_users(spark: SparkSession, data_dir: str, start=JANUARY[0], en
     tables = _tables(spark, data_dir)
     rows = classify_features(tables.ledger, tables.external, tables.requests, start, end)
     per_user = rows.groupBy(F.to_date("created_at").alias("day"), "code", "user_key").agg(F.count(F.lit(1)).alias("n"))
-    return known_user_rows(per_user, tables.users).groupBy("day", "code").agg(
+    per_user = per_user.where("code is not null")
+    return known_user_sums(per_user, tables.users).groupBy("day", "code").agg(
         F.count(F.lit(1)).cast("long").alias("user_count"), F.sum("n").cast("long").alias("tx_count")
     )
 
@@ -563,8 +567,10 @@ def user_concentration(spark: SparkSession, data_dir: str, first: str = "202309"
 
 
 def approx_feature_reach(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Approximate distinct users per month and code (HyperLogLog++)."""
-    return sketches.approx_feature_reach(_all_month_usage(_tables(spark, data_dir)))
+    """Approximate distinct users per month and code, merged from stored sketches of each day."""
+    tables = _tables(spark, data_dir)
+    rows = known_user_rows(classify_features(tables.ledger, tables.external, tables.requests), tables.users)
+    return sketches.approx_feature_reach(materialize(sketches.daily_user_sketches(rows), "daily-user-sketches"))
 
 
 def approx_amount_quantiles(spark: SparkSession, data_dir: str, start=JANUARY[0], end=JANUARY[1]) -> DataFrame:
@@ -774,3 +780,45 @@ def feature_churn(spark: SparkSession, data_dir: str, first: str = "202309", las
     return per_user.groupBy(month_key("month").alias("month_key"), "code").agg(
         F.count("*").alias("user_count"), churned.alias("churned_users"), (churned / F.count("*")).alias("churn_rate")
     )
+
+
+def combination_report_by_user_type(spark: SparkSession, data_dir: str, first: str = "202309", last: str = "202401") -> DataFrame:
+    """The monthly report computed separately for retail, corporate and unknown account types."""
+    tables = _tables(spark, data_dir)
+    kind = F.when(F.col("user_type") == 0, "corporate").when(F.col("user_type").isNull(), "unknown").otherwise("retail")
+    usage = with_user_attributes(
+        windowed_usage(tables, month_window(first)[0], month_window(last)[1]), tables.users, keep={"account_type": kind}
+    )
+    keys = (PERIOD, "account_type")
+    report = scored(combination_totals(feature_metrics(attach_combination(usage, keys), keys), keys), keys)
+    summary = summary_columns(report)
+    columns = [summary[name].alias(name) if name in summary else F.col(name) for name in REPORT_SUMMARY[1:]]
+    return report.select(month_key(PERIOD).alias("month_key"), "account_type", *columns)
+
+
+def month_close_restatement(spark: SparkSession, data_dir: str, first: str = "202309", last: str = "202401") -> DataFrame:
+    """Every combination of each month as it was when the month closed, and as late rows have made it since."""
+    tables = _tables(spark, data_dir)
+    late = F.col("loaded_at") >= F.add_months("period_start", 1).cast("timestamp_ntz")
+    usage = windowed_usage(tables, month_window(first)[0], month_window(last)[1], keys={"late": late})
+    return lifecycle.month_close_restatement(usage, tables.users)
+
+
+def signup_cohort_retention(spark: SparkSession, data_dir: str, first: str = "202309", last: str = "202401") -> DataFrame:
+    """Users who registered in the same month: how many are active in each later month, and their volume."""
+    tables = _tables(spark, data_dir)
+    usage = windowed_usage(tables, month_window(first)[0], month_window(last)[1])
+    return lifecycle.signup_cohort_retention(usage, tables.users, month_keys(first, last))
+
+
+def feature_first_use_lag(spark: SparkSession, data_dir: str, start=LEDGER_SPAN[0], end=LEDGER_SPAN[1]) -> DataFrame:
+    """Per code, how many days after their registration new users first used it."""
+    tables = _tables(spark, data_dir)
+    days = windowed_usage(tables, start, end, grain="day", measures={"last_at": (F.max("created_at"), F.max)})
+    return lifecycle.feature_first_use_lag(days, tables.users.where(in_window("registered_at", start, end)))
+
+
+def inflow_to_spending(spark: SparkSession, data_dir: str, start=LEDGER_SPAN[0], end=LEDGER_SPAN[1]) -> DataFrame:
+    """Where incoming money goes next: the code of the user's next payment out, and how soon it follows."""
+    tables = _tables(spark, data_dir)
+    return lifecycle.inflow_to_spending(classify_features(tables.ledger, tables.external, tables.requests, start, end), tables.users)

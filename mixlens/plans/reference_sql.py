@@ -374,6 +374,37 @@ def reconcile_report(start: str = JANUARY[0], end: str = JANUARY[1]) -> str:
     )
 
 
+def month_close_restatement(first: str = "202309", last: str = "202401") -> str:
+    start, end = _month_bounds(first)[0], _month_bounds(last)[1]
+    rows = report_population(start, end)
+    in_time = "(SELECT * FROM {} WHERE loaded_at < date_trunc('month', created_at) + INTERVAL 1 MONTH)"
+    closed = rows.replace("FROM ledger_entries", f"FROM {in_time.format('ledger_entries')}").replace("FROM external_entries", f"FROM {in_time.format('external_entries')}")
+    return _text("month_close_restatement").format(closed_rows=closed, all_rows=rows)
+
+
+def combination_report_by_user_type(months=("202309", "202310", "202311", "202312", "202401")) -> str:
+    kinds = {"corporate": "user_type = 0", "retail": "user_type <> 0", "unknown": "user_type IS NULL"}
+    parts = []
+    for month in months:
+        for kind, condition in kinds.items():
+            report = combination_report(*_month_bounds(month)).replace("SELECT user_key FROM app_users", f"SELECT user_key FROM app_users WHERE {condition}")
+            parts.append(f"SELECT month_key, '{kind}' AS account_type, * EXCLUDE (month_key) FROM ({report})")
+    return " UNION ALL ".join(parts)
+
+
+def signup_cohort_retention(first: str = "202309", last: str = "202401") -> str:
+    start, end = _month_bounds(first)[0], _month_bounds(last)[1]
+    return _text("signup_cohort_retention").format(report_population=report_population(start, end), start=start, end=end)
+
+
+def feature_first_use_lag(start: str = "2023-09-01", end: str = "2024-02-20") -> str:
+    return _text("feature_first_use_lag").format(report_population=report_population(start, end), start=start, end=end)
+
+
+def inflow_to_spending(start: str = "2023-09-01", end: str = "2024-02-20") -> str:
+    return _text("inflow_to_spending").format(report_population=report_population(start, end))
+
+
 def statements() -> dict[str, str]:
     """Each checked query's name and its statement at the queries' default parameters."""
     return {
@@ -435,4 +466,9 @@ def statements() -> dict[str, str]:
         "backfill_months": backfill_months(),
         "backfill_late_months": backfill_late_months(),
         "reconcile_report": reconcile_report(),
+        "combination_report_by_user_type": combination_report_by_user_type(),
+        "month_close_restatement": month_close_restatement(),
+        "signup_cohort_retention": signup_cohort_retention(),
+        "feature_first_use_lag": feature_first_use_lag(),
+        "inflow_to_spending": inflow_to_spending(),
     }

@@ -8,9 +8,9 @@ names.
 
 Plan, with its shuffles::
 
-    ledger (window) ⋈ requests, type-1 rows only ─┐
-    ledger (window), other rows ──────────────────┼─ union, code
-    partner feed (window) ────────────────────────┘
+    ledger (window) ∪ partner feed (window)
+      → group by (period, user, raw types)   partial aggregation, shuffle
+      → join requests                        on these sums; gives transfers their direction
       → group by (period, user, code)        partial aggregation, shuffle
       → join users                           on (user × code) rows
       → user's code set                      window per user, no shuffle
@@ -38,9 +38,9 @@ from mixlens.operators.combinations import (
     combination_totals,
     with_labels,
 )
-from mixlens.operators.population import classify_features, with_period
+from mixlens.operators.population import window_filter, with_period
 from mixlens.operators.scoring import competition_ranks, shares
-from mixlens.operators.usage import usage_by_user, with_user_attributes
+from mixlens.operators.usage import usage_by_user, usage_of_feeds, with_user_attributes
 from mixlens.schemas import REPORT_COLUMNS
 from mixlens.sources.sinks import materialize
 
@@ -57,8 +57,14 @@ LIST_COLUMNS = [
 
 def report_usage(tables, start=None, end=None, grain: str = "month", rules=REPORT_RULES, windows=None) -> DataFrame:
     """(period, user, code) usage of the report population, with user ages at the period start."""
-    coded = classify_features(tables.ledger, tables.external, tables.requests, start, end, rules, windows)
-    return usage_from_coded(coded, tables.users, grain)
+    return with_user_attributes(windowed_usage(tables, start, end, grain, rules, windows), tables.users)
+
+
+def windowed_usage(tables, start=None, end=None, grain: str = "month", rules=REPORT_RULES, windows=None, **settings) -> DataFrame:
+    """Usage of all users, known or not, in ``[start, end)`` or in any of ``windows``; the window reaches both scans."""
+    condition = window_filter(windows if windows is not None else ((start, end) if start is not None else None))
+    ledger, external = (feed if condition is None else feed.where(condition) for feed in (tables.ledger, tables.external))
+    return usage_of_feeds(ledger, external, tables.requests, grain, rules, **settings)
 
 
 def usage_from_coded(coded: DataFrame, users: DataFrame, grain: str = "month") -> DataFrame:

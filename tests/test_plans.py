@@ -4,7 +4,9 @@ import os
 
 import pytest
 
+from mixlens.plans import jobs
 from mixlens.plans import queries as q
+from mixlens.sources.tables import Tables
 
 
 def physical(df) -> str:
@@ -48,6 +50,23 @@ def test_no_python_evaluation(spark, folder, name):
 
 
 def test_request_lookup_only_for_transfer_rows(spark, folder):
-    plan = physical(q.combination_breakdowns(spark, folder))
+    plan = physical(q.report_transactions(spark, folder))
     lookups = [line for line in plan.splitlines() if "FileScan parquet" in line and "ledger_entries" in line]
     assert any("EqualTo(feature_type,1)" in line or "In(feature_type, [1])" in line for line in lookups)
+
+
+@pytest.mark.parametrize("name", ["combination_breakdowns", "user_month_combinations", "month_close_restatement", "feature_first_use_lag"])
+def test_each_feed_is_read_once_and_summed_before_any_join(spark, folder, name):
+    lines = physical(getattr(q, name)(spark, folder)).splitlines()
+    for feed in ("ledger_entries", "external_entries"):
+        assert sum("FileScan parquet" in line and feed in line for line in lines) == 1
+    feed = next(i for i, line in enumerate(lines) if "FileScan parquet" in line and "ledger_entries" in line)
+    above = [line for line in lines[:feed] if "Join" in line or "HashAggregate" in line or "SortAggregate" in line]
+    assert "Aggregate" in above[-1] and "partial" in above[-1]
+
+
+def test_reconciliation_sums_up_users_before_it_meets_accounts(spark, folder):
+    tables = Tables.in_folder(spark, folder)
+    lines = physical(jobs.raw_combination_totals(tables, "2024-01-01", "2024-02-01")).splitlines()
+    accounts = next(i for i, line in enumerate(lines) if "Join" in line and "user_key" in line)
+    assert any("Aggregate" in line and "collect_set" in line for line in lines[accounts:])
