@@ -8,10 +8,14 @@ bounded by the number of codes.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from mixlens.functions.decimals import count, ratio
 from mixlens.functions.text import join_codes
+from mixlens.sources.sinks import materialize
 
 
 def users_per_code_set(usage: DataFrame) -> DataFrame:
@@ -144,3 +148,24 @@ def combination_parents(combinations: DataFrame, keys=("month_key",)) -> DataFra
         present, [*keys, "parent"], "inner"
     )
     return linked.select(*keys, "combination", "parent", "dropped_code")
+
+
+def next_best_features(usage: DataFrame, never: list[str], k: int = 3) -> DataFrame:
+    """The ``k`` codes that each user doesn't use yet and that go best with the user's own.
+
+    A code's score is the mean share of its users among the users of each own code.  Codes in ``never`` are not suggested.
+    Scores are exact decimals until they are rounded, so equal scores tie on every run.
+    """
+    per_user = materialize(usage.groupBy("user_key").agg(F.array_sort(F.collect_set("code")).alias("codes")), "user-code-sets")
+    sets = per_user.groupBy("codes").agg(F.count("*").alias("users"))
+    both = sets.select("users", "codes", F.explode("codes").alias("own")).select("users", "own", F.explode("codes").alias("code"))
+    both = materialize(both.groupBy("own", "code").agg(F.sum("users").alias("users")), "code-pairs")
+    of_own = both.where("own = code").select("own", F.col("users").alias("own_users"))
+    shares = both.join(of_own, "own").where(~F.col("code").isin([Decimal(c) for c in never]))
+    shares = shares.select("own", "code", ratio(count("users"), count("own_users")).alias("share"))
+    fits = sets.select("codes", F.explode("codes").alias("own")).join(shares, "own").where(~F.array_contains("codes", F.col("code")))
+    mean = F.sum("share") / F.size("codes")
+    scores = fits.groupBy("codes", "code").agg(F.round(F.round(mean, 16), 9).alias("score")).where("score > 0")
+    best = F.slice(F.array_sort(F.collect_list(F.struct((-F.col("score")).alias("rank"), "code"))), 1, k)
+    suggested = per_user.join(scores.groupBy("codes").agg(best.alias("best")), "codes").select("user_key", F.posexplode("best").alias("place", "hit"))
+    return suggested.select("user_key", (F.col("place") + 1).alias("position"), F.col("hit.code").alias("code"), (-F.col("hit.rank")).cast("double").alias("score"))

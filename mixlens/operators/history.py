@@ -60,8 +60,8 @@ def feature_reach(usage: DataFrame) -> DataFrame:
     )
 
 
-def _next_month(key: str) -> F.Column:
-    return F.date_format(F.add_months(F.to_date(F.col(key), "yyyyMM"), 1), "yyyyMM")
+def _next_month(key: F.Column) -> F.Column:
+    return F.date_format(F.add_months(F.to_date(key, "yyyyMM"), 1), "yyyyMM")
 
 
 def combination_counts(umc: DataFrame) -> DataFrame:
@@ -71,11 +71,9 @@ def combination_counts(umc: DataFrame) -> DataFrame:
 def combination_trend(umc: DataFrame, first_month: str, last_month: str) -> DataFrame:
     """Users per combination and month against the previous month, for months after ``first_month``."""
     counts = combination_counts(umc)
-    previous = counts.select(
-        _next_month("month_key").alias("month_key"), "combination", F.col("user_count").alias("prev_user_count")
-    )
-    current = counts.where((F.col("month_key") > first_month) & (F.col("month_key") <= last_month))
-    joined = current.join(previous, ["month_key", "combination"], "left")
+    own = Window.partitionBy("combination").orderBy("month_key")
+    previous = F.when(_next_month(F.lag("month_key").over(own)) == F.col("month_key"), F.lag("user_count").over(own))
+    joined = counts.withColumn("prev_user_count", previous).where((F.col("month_key") > first_month) & (F.col("month_key") <= last_month))
     change = F.try_divide(
         (F.col("user_count") - F.col("prev_user_count")).cast("double"), F.col("prev_user_count").cast("double")
     )
@@ -83,14 +81,14 @@ def combination_trend(umc: DataFrame, first_month: str, last_month: str) -> Data
 
 
 def _followed(umc: DataFrame, last_month: str) -> DataFrame:
-    """Each user-month before ``last_month`` with the user's row in the next month, if any."""
-    current = umc.where(F.col("month_key") < last_month).select("month_key", "user_key", "combination")
-    following = umc.select(
-        F.date_format(F.add_months(F.to_date("month_key", "yyyyMM"), -1), "yyyyMM").alias("month_key"),
-        "user_key",
-        F.col("combination").alias("next_combination"),
-    )
-    return current.join(following, ["month_key", "user_key"], "left")
+    """Each user-month before ``last_month`` with the user's combination in the next month, if any.
+
+    A user's months are a few rows, and the next month is the following one of them, so nothing is joined.
+    """
+    own = Window.partitionBy("user_key").orderBy("month_key")
+    follows = F.lead("month_key").over(own) == _next_month(F.col("month_key"))
+    rows = umc.select("month_key", "user_key", "combination", F.when(follows, F.lead("combination").over(own)).alias("next_combination"))
+    return rows.where(F.col("month_key") < last_month)
 
 
 def combination_transitions(umc: DataFrame, last_month: str) -> DataFrame:

@@ -21,9 +21,9 @@ from pyspark.sql import functions as F
 
 from mixlens import schemas
 from mixlens.functions.decimals import count, money, ratio, round2
-from mixlens.functions.periods import as_date, in_window, month_key, month_keys, month_window
+from mixlens.functions.periods import add_months, as_date, in_window, month_key, month_keys, month_window
 from mixlens.functions.taxonomy import LEDGER_CHECK_RULES
-from mixlens.operators import audits, cohorts, feature_sets, history, lifecycle, sketches
+from mixlens.operators import audits, cohorts, feature_sets, history, lifecycle, movements, sketches
 from mixlens.operators.combinations import PERIOD, attach_combination, combination_totals
 from mixlens.operators.combinations import combination_feature_metrics as feature_metrics
 from mixlens.operators.labels import with_substring_names
@@ -31,7 +31,7 @@ from mixlens.operators.ordering import global_positions
 from mixlens.operators.population import classify_features, code_ledger, known_user_rows, known_user_sums
 from mixlens.operators.scoring import competition_rank, competition_ranks, shares
 from mixlens.operators.usage import usage_by_user, user_ages as account_ages, with_user_attributes
-from mixlens.plans import jobs
+from mixlens.plans import closed_accounts, jobs
 from mixlens.plans.report import (
     breakdown_lists,
     combination_metrics,
@@ -51,6 +51,8 @@ from mixlens.sources.tables import Tables
 
 JANUARY = ("2024-01-01", "2024-02-01")
 LEDGER_SPAN = ("2023-09-01", "2024-02-20")
+# Adjustments, fees and rewards that the app books itself.
+APP_BOOKED = ["0.00", "2.30", "2.60", "2.70", "2.80", "10.00", "15.00", "29.00"]
 
 REPORT_SUMMARY = [
     "month_key", "combination", "feature_count", "avg_age", "user_count", "tx_count", "abs_volume",
@@ -676,16 +678,18 @@ def load_external_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def user_segment_clusters(spark: SparkSession, data_dir: str, k: int = 8) -> DataFrame:
     """K-means behaviour segments of user-months from their feature mix and volumes."""
-    from mixlens.operators.models import user_segments
+    from mixlens.operators.models import code_vocabulary, user_segments
 
-    return user_segments(_all_month_usage(_tables(spark, data_dir)), k)
+    tables = _tables(spark, data_dir)
+    return user_segments(_all_month_usage(tables), code_vocabulary(tables.catalog), k)
 
 
 def next_month_feature_adoption(spark: SparkSession, data_dir: str, code: str = "2.12", score_month: str = "2024-01-01") -> DataFrame:
     """Each user's probability of using ``code`` next month, from this month's features."""
-    from mixlens.operators.models import next_month_adoption
+    from mixlens.operators.models import code_vocabulary, next_month_adoption
 
-    scores, _ = next_month_adoption(_all_month_usage(_tables(spark, data_dir)), code, score_month)
+    tables = _tables(spark, data_dir)
+    scores, _ = next_month_adoption(_all_month_usage(tables), code_vocabulary(tables.catalog), code, score_month)
     return scores
 
 
@@ -822,3 +826,40 @@ def inflow_to_spending(spark: SparkSession, data_dir: str, start=LEDGER_SPAN[0],
     """Where incoming money goes next: the code of the user's next payment out, and how soon it follows."""
     tables = _tables(spark, data_dir)
     return lifecycle.inflow_to_spending(classify_features(tables.ledger, tables.external, tables.requests, start, end), tables.users)
+
+
+def daily_funds_held(spark: SparkSession, data_dir: str, start=LEDGER_SPAN[0], end=LEDGER_SPAN[1]) -> DataFrame:
+    """How much customer money the app holds at the end of each day, and how much users owe it."""
+    tables = _tables(spark, data_dir)
+    return movements.daily_funds_held(tables.ledger.where(in_window("created_at", start, end)), tables.users, start, end)
+
+
+def feature_volume_bridge(spark: SparkSession, data_dir: str, first: str = "202310", last: str = "202401") -> DataFrame:
+    """Why each feature's volume changed since the month before: users won or lost, or the same users moving more or less."""
+    tables = _tables(spark, data_dir)
+    usage = windowed_usage(tables, add_months(month_window(first)[0], -1), month_window(last)[1])
+    return movements.feature_volume_bridge(usage, tables.users, month_keys(first, last))
+
+
+def feature_uptake_effect(spark: SparkSession, data_dir: str, first: str = "202310", last: str = "202312") -> DataFrame:
+    """Whether users who take up a feature then use the rest of the app on more days than those who don't."""
+    tables = _tables(spark, data_dir)
+    start, end = add_months(month_window(first)[0], -1), add_months(month_window(last)[1], 1)
+    days = windowed_usage(tables, start, end, grain="day", measures={"tx_count": (F.count(F.lit(1)), F.sum)})
+    return movements.feature_uptake_effect(days, tables.users, month_keys(first, last))
+
+
+def next_best_feature(spark: SparkSession, data_dir: str, start=JANUARY[0], end=JANUARY[1], never=APP_BOOKED) -> DataFrame:
+    """For each active user, the three features they don't use yet that go best with the ones they do."""
+    tables = _tables(spark, data_dir)
+    usage = windowed_usage(tables, start, end, measures={"tx_count": (F.count(F.lit(1)), F.sum)})
+    return feature_sets.next_best_features(known_user_sums(usage, tables.users), never)
+
+
+def anonymise_closed_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the three feeds, take the keys and memos of closed accounts out of them, and return all stored rows."""
+    tables = _tables(spark, data_dir)
+    target = shared_path(spark, "stored-feeds")
+    closed_accounts.store_feeds(tables, target)
+    closed_accounts.anonymise(spark, target, tables.users)
+    return closed_accounts.stored_rows(spark, target)

@@ -405,6 +405,26 @@ def inflow_to_spending(start: str = "2023-09-01", end: str = "2024-02-20") -> st
     return _text("inflow_to_spending").format(report_population=report_population(start, end))
 
 
+def daily_funds_held(start: str = "2023-09-01", end: str = "2024-02-20") -> str:
+    return _text("daily_funds_held").format(start=start, end=end)
+
+
+def feature_volume_bridge(start: str = "2023-09-01", end: str = "2024-02-01") -> str:
+    return _text("feature_volume_bridge").format(report_population=report_population(start, end), start=start, end=end)
+
+
+def feature_uptake_effect(start: str = "2023-09-01", end: str = "2024-02-01") -> str:
+    return _text("feature_uptake_effect").format(report_population=report_population(start, end), end=end)
+
+
+def next_best_feature(never: str = "0.00, 2.30, 2.60, 2.70, 2.80, 10.00, 15.00, 29.00") -> str:
+    return _text("next_best_feature").format(report_population=report_population(), never=never)
+
+
+def anonymise_closed_accounts() -> str:
+    return _text("anonymise_closed_accounts")
+
+
 def statements() -> dict[str, str]:
     """Each checked query's name and its statement at the queries' default parameters."""
     return {
@@ -471,4 +491,9 @@ def statements() -> dict[str, str]:
         "signup_cohort_retention": signup_cohort_retention(),
         "feature_first_use_lag": feature_first_use_lag(),
         "inflow_to_spending": inflow_to_spending(),
+        "daily_funds_held": daily_funds_held(),
+        "feature_volume_bridge": feature_volume_bridge(),
+        "feature_uptake_effect": feature_uptake_effect(),
+        "next_best_feature": next_best_feature(),
+        "anonymise_closed_accounts": anonymise_closed_accounts(),
     }
