@@ -656,9 +656,7 @@ def validate_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dedupe_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ledger merged into a table with one row per id, the latest delivery winning."""
-    target = shared_path(spark, "deduped_ledger")
-    jobs.upsert_by_key(spark, _tables(spark, data_dir).ledger, target, "tx_id", "loaded_at", keep="latest")
-    return spark.read.schema(schemas.LEDGER).parquet(target).select(*schemas.LEDGER.fieldNames())
+    return jobs.upsert_by_key(spark, _tables(spark, data_dir).ledger, shared_path(spark, "deduped_ledger")).read()
 
 
 def load_ledger_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -743,7 +741,7 @@ def streaming_ledger_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
 
     folders = _stream_folders(spark, "stream-dedupe")
     streams.stream_ledger_dedupe(spark, streams.ledger_stream(spark, f"{data_dir}/ledger_entries.parquet"), folders)
-    return spark.read.schema(schemas.LEDGER).parquet(folders.output).select(
+    return streams.first_deliveries(spark, folders).read().select(
         "tx_id", "created_at", "user_key", "feature_type", "amount", "loaded_at"
     )
 

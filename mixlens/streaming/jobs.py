@@ -5,13 +5,13 @@ picked up in arrival order.  Progress (which files are done) lives in each
 query's checkpoint folder.
 
 The month report and the daily totals use ``foreachBatch``: each micro-batch
-is reduced to partial aggregates that are stored under its batch id, so a
-replayed batch overwrites its own partials instead of adding to them.  The
-groups a batch touched (months, days) are then re-aggregated from all
-partials and replaced in the output table, which is how late rows update a
-closed month.  The late-row monitor keeps its per-month counts in Spark's
-state store, and the deduplication merges each batch into a table keyed by
-entry id.
+is reduced to partial sums that are stored under its number, so a replayed
+batch overwrites its own sums instead of adding to them.  Sums of several
+batches are merged as they pile up.  The months a batch touched are then
+added up again and replaced in the output table, which is how late rows
+update a closed month.  The late-row monitor keeps its per-month counts in
+Spark's state store, and the deduplication adds each batch to a table keyed
+by entry id.
 """
 
 from __future__ import annotations
@@ -26,8 +26,9 @@ from mixlens.functions.periods import month_key
 from mixlens.operators.audits import is_late
 from mixlens.operators.population import align_external, code_external, code_ledger, with_period
 from mixlens.operators.usage import MEASURES, usage_by_user, with_user_attributes
-from mixlens.plans.jobs import read_report, upsert_by_key
+from mixlens.plans.jobs import keyed_table, read_report
 from mixlens.plans.report import report_from_usage
+from mixlens.sources.batch_log import BatchLog
 from mixlens.sources.sinks import replace_partitions
 
 LEDGER_STREAM_COLUMNS = [f.name for f in schemas.LEDGER.fields]
@@ -97,21 +98,18 @@ def code_batch(batch: DataFrame, requests: DataFrame) -> DataFrame:
     return ledger.unionByName(external)
 
 
-def _store_partials(partials: DataFrame, folder: str, batch_id: int) -> list[str]:
-    """Write a batch's partials under (month_key, batch_id); returns the months touched."""
-    tagged = partials.withColumn("batch_id", F.lit(batch_id).cast("long")).persist()
+def _add_sums(spark: SparkSession, rows: DataFrame, folder: str, schema, batch_id: int) -> tuple[list[str], DataFrame | None]:
+    """Store a batch's sums; returns the months that it touched and their sums over all batches so far."""
+    measures = [f.name for f in schema.fields if f.name in MEASURES]
+    keys = [name for name in schema.names if name not in measures]
+    log = BatchLog(spark, folder, schema, lambda sums: sums.groupBy(keys).agg(*[F.sum(m).alias(m) for m in measures]), "month_key")
+    rows = rows.persist()
     try:
-        months = sorted(row[0] for row in tagged.select("month_key").distinct().collect())
-        if months:
-            (
-                tagged.write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy("month_key", "batch_id")
-                .parquet(folder)
-            )
+        months = sorted(row[0] for row in rows.select("month_key").distinct().collect())
+        log.add(rows, batch_id + 1)
     finally:
-        tagged.unpersist()
-    return months
+        rows.unpersist()
+    return months, log.read(batch_id + 1, F.col("month_key").isin(months)) if months else None
 
 
 def _run(query_builder, folders: StreamFolders, trigger_once: bool = True):
@@ -126,21 +124,17 @@ def _run(query_builder, folders: StreamFolders, trigger_once: bool = True):
 def stream_month_report(spark: SparkSession, feed: DataFrame, requests: DataFrame, users: DataFrame, catalog: DataFrame, folders: StreamFolders, trigger_once: bool = True):
     """Keep the month-partitioned combination report current as rows stream in.
 
-    Each batch stores its (month, user, code) partials; every month it
-    touched is rebuilt from all partials of that month and replaced.
+    Each batch stores its (month, user, code) sums; every month it touched
+    is rebuilt from the month's stored sums and replaced.
     """
 
     def process(batch: DataFrame, batch_id: int) -> None:
         coded = with_period(code_batch(batch, requests), "month")
-        partials = usage_by_user(coded).withColumn("month_key", month_key("period_start"))
-        months = _store_partials(partials, folders.partials, batch_id)
+        sums = usage_by_user(coded).withColumn("month_key", month_key("period_start"))
+        months, usage = _add_sums(spark, sums, folders.partials, USAGE_SUMS, batch_id)
         if not months:
             return
-        stored = spark.read.parquet(folders.partials).where(F.col("month_key").isin(months))
-        usage = stored.groupBy("period_start", "user_key", "code").agg(
-            *[F.sum(m).alias(m) for m in MEASURES]
-        )
-        report = report_from_usage(with_user_attributes(usage, users), catalog)
+        report = report_from_usage(with_user_attributes(usage.drop("month_key"), users), catalog)
         replace_partitions(report, folders.output, "month_key", months)
 
     return _run(feed.writeStream.foreachBatch(process), folders, trigger_once)
@@ -151,20 +145,14 @@ def stream_daily_feature_totals(spark: SparkSession, feed: DataFrame, requests:
 
     def process(batch: DataFrame, batch_id: int) -> None:
         coded = code_batch(batch, requests).where(F.col("code").isNotNull())
-        partials = coded.groupBy(F.to_date("created_at").alias("day"), "code").agg(
+        sums = coded.groupBy(F.to_date("created_at").alias("day"), "code").agg(
             F.count(F.lit(1)).alias("tx_count"),
             F.sum("amount").alias("net_volume"),
             F.sum(F.abs("amount")).alias("abs_volume"),
         ).withColumn("month_key", month_key("day"))
-        months = _store_partials(partials, folders.partials, batch_id)
+        months, totals = _add_sums(spark, sums, folders.partials, DAILY_TOTALS, batch_id)
         if not months:
             return
-        stored = spark.read.parquet(folders.partials).where(F.col("month_key").isin(months))
-        totals = stored.groupBy("month_key", "day", "code").agg(
-            F.sum("tx_count").cast("long").alias("tx_count"),
-            F.sum("net_volume").cast("decimal(38,4)").alias("net_volume"),
-            F.sum("abs_volume").cast("decimal(38,4)").alias("abs_volume"),
-        )
         replace_partitions(totals, folders.output, "month_key", months)
 
     return _run(feed.writeStream.foreachBatch(process), folders, trigger_once)
@@ -195,17 +183,22 @@ def stream_late_rows(spark: SparkSession, feed: DataFrame, folders: StreamFolder
 def stream_ledger_dedupe(spark: SparkSession, ledger: DataFrame, folders: StreamFolders, trigger_once: bool = True):
     """One row per entry id, the first delivery (smallest ``loaded_at``) winning.
 
-    Each batch is merged into the keyed table; ids already stored stay
-    unless the batch brings an earlier delivery.  Re-running a batch changes
-    nothing.
+    Each batch is added to the keyed table; ids already stored stay unless
+    the batch brings an earlier delivery.  Re-running a batch replaces what
+    it stored.
     """
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        upsert_by_key(spark, batch, folders.output, "tx_id", "loaded_at", keep="earliest")
+        first_deliveries(spark, folders).add(batch, batch_id + 1)
 
     return _run(ledger.writeStream.foreachBatch(process), folders, trigger_once)
 
 
+def first_deliveries(spark: SparkSession, folders: StreamFolders) -> BatchLog:
+    """The table that ``stream_ledger_dedupe`` keeps."""
+    return keyed_table(spark, folders.output, schemas.LEDGER, keep="earliest")
+
+
 def read_month_report(spark: SparkSession, folders: StreamFolders) -> DataFrame:
     return read_report(spark, folders.output)
 
@@ -220,3 +213,17 @@ DAILY_TOTALS = schemas.StructType(
         schemas.StructField("month_key", schemas.StringType()),
     ]
 )
+
+USAGE_SUMS = schemas.StructType(
+    [
+        schemas.StructField("period_start", schemas.DateType()),
+        schemas.StructField("user_key", schemas.LongType()),
+        schemas.StructField("code", schemas.CODE),
+        schemas.StructField("tx_count", schemas.LongType()),
+        schemas.StructField("net_volume", schemas.DecimalType(38, 4)),
+        schemas.StructField("abs_volume", schemas.DecimalType(38, 4)),
+        schemas.StructField("balance_sum", schemas.DecimalType(38, 4)),
+        schemas.StructField("balance_count", schemas.LongType()),
+        schemas.StructField("month_key", schemas.StringType()),
+    ]
+)

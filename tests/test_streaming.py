@@ -105,7 +105,7 @@ def test_ledger_dedupe_keeps_first_delivery(spark, feeds, scratch):
     for upto in (2, PARTS):
         _feed(spark, folder, landing, upto)
         streams.stream_ledger_dedupe(spark, streams.ledger_stream(spark, f"{landing}/ledger", max_files=1), run)
-    stored = spark.read.parquet(run.output)
+    stored = streams.first_deliveries(spark, run).read()
     assert stored.count() == stored.select("tx_id").distinct().count() == tables.ledger.select("tx_id").distinct().count()
     first = tables.ledger.groupBy("tx_id").agg(F.min("loaded_at").alias("loaded_at"))
     assert rows(stored.select("tx_id", "loaded_at")) == rows(first)
