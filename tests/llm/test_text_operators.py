@@ -11,9 +11,10 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from mixlens.llm import huffman, jaccard_join, language_id, license_scan, line_quality, mixing, packing, separators, vector_search, warc
+from mixlens.llm import components, huffman, jaccard_join, language_id, license_scan, line_quality, mixing, packing, separators, vector_search, warc
 from mixlens.llm.files import create
 from mixlens.llm.tokens import TokenCoder
+from mixlens.sources.sinks import materialize
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, row_key string, kept int"
 WORD_BPE = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "word_bpe_49k.json")
@@ -297,3 +298,19 @@ def test_chains_and_crowds_of_near_copies(spark):
     for settings in ({}, {"common": 3, "block": 10}):
         found = {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in jaccard_join.similar_groups(table, **settings).collect()}
         assert found == linked(dict(enumerate(texts)))
+
+
+def test_growing_tables_are_not_gathered_in_the_driver(spark, monkeypatch):
+    plans = []
+
+    def planned(df, name="stage"):
+        plans.append((name, df._jdf.queryExecution().executedPlan().toString()))
+        return materialize(df, name)
+
+    monkeypatch.setattr(jaccard_join, "materialize", planned)
+    monkeypatch.setattr(components, "materialize", planned)
+    texts = [f"{prose(random.Random(i // 2), 30)} end{i % 2}" for i in range(40)]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    materialize(jaccard_join.similar_groups(table, common=3, block=10))
+    assert "edges" in dict(plans)
+    assert [name for name, plan in plans if "Broadcast" in plan] == []
