@@ -122,20 +122,25 @@ def user_profile_audit(users: DataFrame) -> DataFrame:
     return users.groupBy(reason.alias("reason")).agg(F.count(F.lit(1)).cast("long").alias("users"))
 
 
-def validation_failures(ledger: DataFrame, users: DataFrame, feature_range=(0, 35)) -> DataFrame:
+def validation_failures(ledger: DataFrame, users: DataFrame, feature_range=(0, 35), busiest: int = 1000) -> DataFrame:
     """Ledger rows with ``rules``: the array of rules each one fails (empty when valid).
 
-    The user lookup is a left join on ``user_key``; adaptive execution splits
-    the partition of a user that holds a large share of all rows.
+    The ``busiest`` users, and rows without a user, are looked up by a small broadcast table of their own.  Only the
+    others' rows are shuffled by ``user_key``, so no task holds all rows of a user with a large share of them.
     """
-    known = users.select("user_key", F.lit(True).alias("_known"))
-    joined = ledger.join(known, "user_key", "left")
+    known = users.select(F.col("user_key").alias("_user"), F.lit(True).alias("_known"))
+    counts = ledger.groupBy("user_key").agg(F.count(F.lit(1)).alias("_rows"))
+    busy = counts.orderBy(F.desc("_rows"), "user_key").limit(busiest).select(F.col("user_key").alias("_busy_user"), F.lit(True).alias("_busy"))
+    busy = busy.join(known.withColumnRenamed("_known", "_busy_known"), F.col("_busy_user") == F.col("_user"), "left").drop("_user")
+    marked = ledger.join(F.broadcast(busy), F.col("user_key").eqNullSafe(F.col("_busy_user")), "left")
+    place = F.when(F.col("_busy"), F.xxhash64("tx_id", "loaded_at")).otherwise(F.col("user_key"))
+    joined = marked.join(known, (place == F.col("_user")) & F.col("_busy").isNull(), "left")
     low, high = feature_range
     checks = [
         F.when(F.col("user_key").isNull(), F.lit("null_user")),
-        F.when(F.col("user_key").isNotNull() & F.col("_known").isNull(), F.lit("unknown_user")),
+        F.when(F.col("user_key").isNotNull() & F.coalesce("_known", "_busy_known").isNull(), F.lit("unknown_user")),
         F.when(F.col("feature_type").isNull(), F.lit("null_feature")),
         F.when(~F.col("feature_type").between(low, high), F.lit("unknown_feature")),
         F.when(F.col("amount").isNull(), F.lit("null_amount")),
     ]
-    return joined.withColumn("rules", F.filter(F.array(*checks), lambda r: r.isNotNull())).drop("_known")
+    return joined.select(*ledger.columns, F.filter(F.array(*checks), lambda r: r.isNotNull()).alias("rules"))
