@@ -39,6 +39,13 @@ def test_segments_part_users_with_different_habits(spark):
     assert len(found) == 60 and len({(r["user_key"] % 2, r["segment"]) for r in found}) == 2
 
 
+def test_training_rows_are_dealt_out_by_their_number(spark, monkeypatch):
+    monkeypatch.setattr(models, "ROWS_PER_TASK", 20)
+    found = models.user_segments(spark.createDataFrame(usage_rows({"1.00": "2.12", "9.00": "77.00"}), USAGE), CODES, k=2)
+    tasks = [r["count"] for r in found.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(tasks) == 320 and max(tasks) <= 40
+
+
 def test_anomalies_are_measured_against_earlier_months(spark):
     users = [100, 104, 98, 101, 300]
     rows = [(f"20240{m + 1}", "1.00", n, Decimal(n)) for m, n in enumerate(users)] + [("202401", "9.00", 5, None)]
