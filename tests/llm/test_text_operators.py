@@ -314,3 +314,11 @@ def test_growing_tables_are_not_gathered_in_the_driver(spark, monkeypatch):
     materialize(jaccard_join.similar_groups(table, common=3, block=10))
     assert "edges" in dict(plans)
     assert [name for name, plan in plans if "Broadcast" in plan] == []
+
+
+def test_rejected_copies_are_not_gathered_in_the_driver(spark):
+    texts = [prose(random.Random(i // 2), 30) for i in range(40)]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    kept = jaccard_join.one_of_each(table)
+    assert "Broadcast" not in kept._jdf.queryExecution().executedPlan().toString()
+    assert kept.count() == 20
