@@ -14,7 +14,7 @@ import pytest
 from mixlens.llm import components, huffman, jaccard_join, language_id, license_scan, line_quality, mixing, packing, separators, vector_search, warc
 from mixlens.llm.files import create
 from mixlens.llm.tokens import TokenCoder
-from mixlens.sources.sinks import materialize
+from mixlens.sources.sinks import SHUFFLE_CLEANUP, materialize
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, row_key string, kept int"
 WORD_BPE = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "word_bpe_49k.json")
@@ -322,3 +322,12 @@ def test_rejected_copies_are_not_gathered_in_the_driver(spark):
     kept = jaccard_join.one_of_each(table)
     assert "Broadcast" not in kept._jdf.queryExecution().executedPlan().toString()
     assert kept.count() == 20
+
+
+def test_shuffles_are_deleted_once_their_table_is_written(spark):
+    before, held = spark.conf.get(SHUFFLE_CLEANUP), spark._jvm.org.apache.spark.SparkEnv.get().mapOutputTracker().shuffleStatuses()
+    tables = [materialize(spark.range(1000).repartition(7, "id")) for _ in range(2)]
+    n = held.size()
+    tables += [materialize(spark.range(1000).repartition(7, "id")) for _ in range(5)]
+    assert held.size() <= n and [t.count() for t in tables] == [1000] * 7
+    assert spark.conf.get(SHUFFLE_CLEANUP) == before
