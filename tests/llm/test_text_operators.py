@@ -251,6 +251,18 @@ def test_licence_words_in_ordinary_lines_and_frequent_notices(spark):
     assert {r["line"]: r["family"] for r in found} == {0: "bsd", 1: "mit", 2: "mit", 3: "unknown"}
 
 
+def test_all_lines_train_the_licence_model(spark):
+    rng = random.Random(13)
+    # Made-up lines: of 60,000, the 90 with 'mozilla' are too many for a mark, the 30 with 'boost' are few enough.
+    texts = [f"{prose(rng, 3)} mozilla\n" * 3 + f"{prose(rng, 3)} boost\n" + "ka lo\n" * 1996 for _ in range(30)]
+    seen = []
+    for rows in (texts, texts[::-1]):
+        model = license_scan.train(spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string"), weight=100)
+        seen.append((model.words, model.threshold))
+    assert "boost" in seen[0][0] and "mozilla" not in seen[0][0]
+    assert seen[0][0] == seen[1][0] and abs(seen[0][1] - seen[1][1]) < 0.001
+
+
 def test_empty_tables(spark, docs):
     none = docs.where("doc_id < 0")
     for result in (line_quality.judge(none), mixing.plan_mix(none), jaccard_join.similar_groups(none), packing.pack(none, WORD_BPE)):
